@@ -16,7 +16,7 @@ from spendweave.functions.keys import canonical_po
 from spendweave.functions.parse import MONEY, to_decimal
 from spendweave.functions.text import strip_ws
 from spendweave.operators.broadcast import bounded_broadcast
-from spendweave.operators.joins import split_hot_join
+from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import MONTH_LABELS, Settings
 
@@ -137,7 +137,8 @@ def first_file_wins(rows: DataFrame, settings: Settings = Settings()) -> DataFra
     wins = claims.withColumn("first", F.min("file_ord").over(Window.partitionBy("po"))) \
         .where(F.col("file_ord") == F.col("first")).drop("first")
     hot = wins.where(F.col("n_rows") > settings.hot_key_rows).select("po", "file_ord")
-    kept = split_hot_join(rows, wins.select("po", "file_ord"), ["po", "file_ord"], "left_semi", hot=hot)
+    kept = skew_join(rows, wins.select("po", "file_ord"), ["po", "file_ord"], "left_semi", hot=hot,
+                     spread_by=("file_ord", "row_no"))
     no_po = rows.where(F.col("po").isNull())
     first_null = no_po.agg(F.min("file_ord")).scalar()
     return kept.unionByName(no_po.where(F.col("file_ord") == first_null))
@@ -199,7 +200,8 @@ def forecast_coverage(watchlist: DataFrame, monthly: DataFrame) -> DataFrame:
 def forecast_audit(numbered: DataFrame, line_table: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Kept forecast rows whose canonical PO has a template line, months 0 when absent."""
     lines = line_table.select("po").distinct()
-    rows = split_hot_join(numbered, lines, ["po"], "left_semi", hot_rows=settings.hot_key_rows)
+    rows = skew_join(numbered, lines, ["po"], "left_semi", hot_rows=settings.hot_key_rows,
+                     spread_by=("source_row",))
     return rows.select("source_row", "po",
                        *[F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in MONTH_COLUMNS],
                        "file_ord", "row_no", "po_raw", "extra")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendweave.operators.broadcast import bounded_broadcast
-from spendweave.operators.joins import split_hot_join
+from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import Settings
 
@@ -104,14 +104,14 @@ def wbs_ownership(elig: DataFrame, owners: DataFrame, settings: Settings = Setti
     Rows of an unshared WBS are not listed (they all continue).
     """
     hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs")
-    rows = split_hot_join(elig, owners.drop("n_rows"), ["wbs"], "inner", hot=hot)
+    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "inner", hot=hot)
     return rows.withColumn("kept", F.col("cc_ord") == F.col("owner_cc_ord"))
 
 
 def survivors(elig: DataFrame, owners: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Eligible rows of unshared WBS codes plus the owners' rows of shared ones."""
     hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs")
-    rows = split_hot_join(elig, owners.drop("n_rows"), ["wbs"], "left", hot=hot)
+    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "left", hot=hot)
     return (rows.where(F.col("owner_cc_ord").isNull() | (F.col("cc_ord") == F.col("owner_cc_ord")))
             .drop("owner_cc_ord", "owner_cost_center"))
 
@@ -134,7 +134,7 @@ def po_ownership(surv: DataFrame, placement: DataFrame, settings: Settings = Set
     placed = placement.select("po", F.col("cost_center").alias("placed_cost_center"),
                               F.col("wbs").alias("placed_wbs"))
     hot = placement.where(F.col("n_rows") > settings.hot_key_rows).select("po")
-    rows = split_hot_join(surv, placed, ["po"], "inner", hot=hot)
+    rows = skew_join(surv, placed, ["po"], "inner", hot=hot)
     return rows.where((F.col("cost_center") != F.col("placed_cost_center"))
                       | (F.col("wbs") != F.col("placed_wbs")))
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks a hot key's rows are spread over.
+SALT_BUCKETS = 64
+
+_OUTER_LEFT = ("left", "left_outer", "leftouter")
+
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     """Keys with more than hot_rows rows.
@@ -18,35 +23,40 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
             .where(F.col("count") > hot_rows).select(*keys))
 
 
-def _all_present(keys: Sequence[str]):
+def _all_present(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return cond
 
 
-def split_hot_join(facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "inner",
-                   hot: DataFrame | None = None, hot_rows: int = 1_000_000) -> DataFrame:
-    """Join row-level facts to a dimension that has one row per key.
+def skew_join(facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "inner",
+              hot: DataFrame | None = None, hot_rows: int = 1_000_000,
+              spread_by: Sequence[str] = ("row_id",), buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join row-level facts to a table with one row per key, salting only the hot keys.
 
-    Facts of hot keys are joined to a broadcast of just those keys' dimension
-    rows; all other facts go through the ordinary shuffle join, which then
-    carries no hot key. Facts with a NULL key can match nothing, so they skip
-    the shuffle: kept with NULL dimension columns by a left join, kept by an
-    anti join, dropped otherwise. `hot` may be given when the caller already
-    counted rows per key; it must hold at most rows / hot_rows keys.
+    Facts of a hot key get a salt from a hash of `spread_by` (a unique row
+    identity), so the key's rows land in `buckets` shuffle partitions; the
+    matching dimension row is copied once per salt. Other keys use salt 0 and
+    shuffle as usual. Facts with a NULL key match nothing, so they are spread
+    by the same hash instead of piling up in the NULL key's partition.
+
+    `hot` lists the hot keys; it must hold at most rows / hot_rows keys, which
+    is what makes its broadcast safe. When absent it is counted from `facts`.
+    Each input appears once in the plan (plus the hot-key count), so chained
+    skew joins keep the plan linear in the number of steps.
     """
     keys = list(keys)
     if hot is None:
         hot = hot_keys(facts, keys, hot_rows)
-    hot = F.broadcast(hot.select(*keys))
-    present = facts.where(_all_present(keys))
-    f_hot = present.join(hot, keys, "left_semi")
-    f_cold = present.join(hot, keys, "left_anti")
-    d_hot = F.broadcast(dim.join(hot, keys, "left_semi"))
-    out = f_hot.join(d_hot, keys, how).unionByName(f_cold.join(dim, keys, how))
-    if how in ("left", "left_outer", "leftouter", "left_anti", "leftanti", "anti"):
-        absent = facts.where(~_all_present(keys))
-        none = F.broadcast(dim.where(F.lit(False)))
-        out = out.unionByName(absent.join(none, keys, how))
-    return out
+    flags = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)).cast("int")
+    f = (facts.join(flags, keys, "left")
+         .withColumn("_salt", F.when(F.col("_hot") | ~_all_present(keys), spread).otherwise(F.lit(0)))
+         .drop("_hot"))
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    d = (dim.join(flags, keys, "left")
+         .withColumn("_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))))
+         .drop("_hot"))
+    return f.join(d, [*keys, "_salt"], how).drop("_salt")
+

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendweave.functions.keys import ER_ONLY
 from spendweave.functions.parse import MONEY
-from spendweave.operators.joins import split_hot_join
+from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import METRICS, MONTH_LABELS, Settings
 
@@ -143,7 +143,7 @@ def ledger_audit(prepared: DataFrame, lines: DataFrame, settings: Settings = Set
     derived = {"amount_value", "period_value", "month", "reporting_month", "er", "rekeyed",
                "po_key", "wbs_key", "po_clean", "wbs_clean", "cost_center_clean",
                "gl_line_desc_clean", "gl_trans_desc_clean", "description_clean", "cc_ord"}
-    rows = split_hot_join(prepared, lines.select("po").distinct(), ["po"], "left_semi",
+    rows = skew_join(prepared, lines.select("po").distinct(), ["po"], "left_semi",
                           hot_rows=settings.hot_key_rows)
     lead = [c for c in LEDGER_AUDIT_COLUMNS if c in rows.columns]
     rest = [c for c in rows.columns if c not in lead and c not in derived]

@@ -417,7 +417,7 @@ def exception_report(spark: SparkSession, folder: str) -> DataFrame:
     outputs.write_table(rec.exceptions_by_cost_center, f"{out}/exceptions_by_cost_center")
     outputs.write_table(rec.exception_dashboard(None), f"{out}/exception_dashboard")
     outputs.write_table(rec.exception_rows, f"{out}/exception_rows")
-    return outputs.read_output(spark, out, "exception_rows",
+    return outputs.read_output(spark, out, "exception_rows", rec.exception_rows,
                                ["row_id", "cost_center", "wbs", "po", "exception_type", "month",
                                 "amount", "type"])
 
@@ -430,7 +430,7 @@ def reconcile_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "reconciliation")
     outputs.write_outputs(spark, rec, out)
     outputs.write_table(rec.skipped, f"{out}/skipped_pos")
-    return outputs.read_output(spark, out, "report", REPORT_COLUMNS)
+    return outputs.read_output(spark, out, "report", rec.report, REPORT_COLUMNS)
 
 
 def write_reconciliation_outputs(spark: SparkSession, folder: str) -> DataFrame:

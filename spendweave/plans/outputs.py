@@ -52,15 +52,19 @@ def write_outputs(spark: SparkSession, rec: Reconciliation, folder: str, fmt: st
     for name, df in output_tables(rec).items():
         path = f"{folder}/{name}"
         write_table(df, path, fmt)
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", True)
-        counts.append((name, reader.load(path).count()))
+        counts.append((name, read_output(spark, folder, name, df, fmt=fmt).count()))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
-def read_output(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Read one written output back, optionally in a given column order."""
-    df = spark.read.format(fmt).load(f"{folder}/{name}")
+def read_output(spark: SparkSession, folder: str, name: str, like: DataFrame,
+                columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read one written output back with the schema of `like`, the DataFrame written.
+
+    Giving the schema keeps partition columns such as cost_center as text
+    instead of letting partition discovery turn '1003' into a number.
+    """
+    reader = spark.read.format(fmt).schema(like.schema)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    df = reader.load(f"{folder}/{name}")
     return df.select(*[F.col(c) for c in columns]) if columns else df

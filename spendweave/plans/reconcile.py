@@ -25,6 +25,7 @@ from spendweave.operators import hierarchy as hi
 from spendweave.operators import ledger as lg
 from spendweave.operators import quality as qa
 from spendweave.operators import report as rp
+from spendweave.plans.storage import materialize
 from spendweave.settings import EXCEPTION_TYPES, Settings
 from spendweave.sources import template as tp
 from spendweave.sources.tables import Inputs
@@ -102,7 +103,7 @@ class Reconciliation:
 
     @cached_property
     def triaged(self) -> DataFrame:
-        return hi.triage(self.scoped, self.settings)
+        return materialize(hi.triage(self.scoped, self.settings), "triaged")
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -126,7 +127,7 @@ class Reconciliation:
 
     @cached_property
     def placement(self) -> DataFrame:
-        return hi.po_placement(self.survivors)
+        return materialize(hi.po_placement(self.survivors), "placement")
 
     @cached_property
     def po_ownership(self) -> DataFrame:
@@ -134,7 +135,8 @@ class Reconciliation:
 
     @cached_property
     def exception_log(self) -> DataFrame:
-        return hi.exception_log(self.triaged, self.wbs_ownership, self.po_ownership)
+        return materialize(hi.exception_log(self.triaged, self.wbs_ownership, self.po_ownership),
+                           "exception_log")
 
     # ---- forecasts ------------------------------------------------------
     @cached_property
@@ -156,7 +158,7 @@ class Reconciliation:
 
     @cached_property
     def forecast_numbered(self) -> DataFrame:
-        return fc.number_source_rows(self.forecast_kept)
+        return materialize(fc.number_source_rows(self.forecast_kept), "forecast_rows")
 
     @cached_property
     def staged_forecasts(self) -> DataFrame:
@@ -180,8 +182,8 @@ class Reconciliation:
     # ---- facts and report ----------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return facts_ops.monthly_facts(self.placement, self.ledger_monthly, self.forecast_monthly,
-                                       self.settings)
+        return materialize(facts_ops.monthly_facts(self.placement, self.ledger_monthly,
+                                                   self.forecast_monthly, self.settings), "facts")
 
     @cached_property
     def appended_lines(self) -> DataFrame:

@@ -164,7 +164,12 @@ def ledger_monthly(prepared: DataFrame, settings: Settings = Settings()) -> Data
     One aggregate on (po, month) computes the four measures with FILTER
     clauses, so each PO-month is one shuffle key however many groups it has.
     """
-    g = group_months(ledger_groups(prepared, settings))
+    return monthly_from_groups(ledger_groups(prepared, settings), settings)
+
+
+def monthly_from_groups(groups: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """ledger_monthly from already summed groups (po, period, type, cost_center, wbs, amount)."""
+    g = group_months(groups)
     pick = "max_by(amount, {o})" if settings.collision == "last" else "sum(amount)"
     zero = settings.missing == "zero"
     measures = []

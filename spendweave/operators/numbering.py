@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendweave.plans.storage import materialize
+
 
 def dense_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
                  partitions: int | None = None) -> DataFrame:
@@ -17,6 +19,7 @@ def dense_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
     number is its index in its partition plus the row count of all earlier
     partitions. Only the per-partition counts, one row per partition, are
     combined in order, so no task ever holds more than one range.
+    The tagged rows are written once to the shared folder (see below).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -25,6 +28,10 @@ def dense_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    # Range bounds come from a sample of the input; read twice (for the counts
+    # and for the rows), an input without a fixed order could be split twice
+    # differently. Writing the tagged rows once makes both reads agree.
+    tagged = materialize(tagged, "numbered")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

@@ -1,21 +1,21 @@
-"""Broadcast only behind a size check, with the shuffle join beyond it."""
+"""Broadcast only what has a proven size bound; leave the rest to adaptive execution."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound under which a lookup table is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# A worksheet holds at most this many rows, so any table with at most one row
+# per row of one sheet (the template's roster and lines) is bounded by it.
+SHEET_ROWS = 1_048_576
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the table has at most max_rows rows.
+def broadcast_sheet_table(df: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one row per row of a single worksheet.
 
-    Meant for small inputs such as a roster or a per-file table: the count is
-    one cheap job. Beyond the bound the table is returned unhinted and Spark
-    plans a shuffle join (adaptive execution may still broadcast it).
+    The bound is structural (SHEET_ROWS rows of a few short columns), so no
+    count is needed. Tables without such a bound are joined unhinted: adaptive
+    execution measures them at run time and broadcasts only those under
+    spark.sql.adaptive.autoBroadcastJoinThreshold, shuffling the rest.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spendweave.functions.keys import canonical_po
 from spendweave.functions.parse import MONEY, to_decimal
 from spendweave.functions.text import strip_ws
-from spendweave.operators.broadcast import bounded_broadcast
 from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import MONTH_LABELS, Settings
@@ -66,8 +65,8 @@ def require_loaded(sheets: DataFrame) -> None:
 
 
 def loaded_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Cells of the loaded sheets. The per-file table is broadcast after a size check."""
-    return cells.join(bounded_broadcast(loaded_sheets(sheets)), ["file_ord", "sheet_ord"], "left_semi")
+    """Cells of the loaded sheets (a semi join on the per-file table; AQE broadcasts it when small)."""
+    return cells.join(loaded_sheets(sheets), ["file_ord", "sheet_ord"], "left_semi")
 
 
 def month_columns(cells: DataFrame, sheets: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -111,7 +110,7 @@ def data_rows(cells: DataFrame, sheets: DataFrame, months: DataFrame,
     extra, a header -> text map of the other cells. One aggregate per sheet row;
     copies of a cell collapse because each cell is read with max().
     """
-    roles = bounded_broadcast(_column_roles(cells, sheets, months, settings))
+    roles = _column_roles(cells, sheets, months, settings)
     body = loaded_cells(cells, sheets).where(F.col("row_no") >= 2).join(roles, ["file_ord", "col_no"], "left")
     value = to_decimal(F.col("value"))
     month_vals = [F.max(F.when(F.col("month") == i + 1, value)).cast(MONEY).alias(name)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendweave.operators.broadcast import bounded_broadcast
+from spendweave.operators.broadcast import broadcast_sheet_table
 from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import Settings
@@ -33,16 +33,16 @@ def select_cost_centers(roster: DataFrame, selection: Sequence[str] = ()) -> Dat
 def with_scope(prepared: DataFrame, roster: DataFrame) -> DataFrame:
     """Attach cc_ord to every prepared row whose cleaned cost center is on the roster.
 
-    Out-of-scope rows keep a NULL cc_ord; the roster is broadcast after a size check.
+    Out-of-scope rows keep a NULL cc_ord; the roster (one template column) is broadcast.
     """
     r = roster.select(F.col("cost_center").alias("cost_center_clean"), "cc_ord")
-    return prepared.join(bounded_broadcast(r), "cost_center_clean", "left")
+    return prepared.join(broadcast_sheet_table(r), "cost_center_clean", "left")
 
 
 def scope_to_roster(prepared: DataFrame, roster: DataFrame) -> DataFrame:
     """Prepared rows on the roster, with cc_ord; NULL and unlisted cost centers drop out."""
     r = roster.select(F.col("cost_center").alias("cost_center_clean"), "cc_ord")
-    return prepared.join(bounded_broadcast(r), "cost_center_clean", "inner")
+    return prepared.join(broadcast_sheet_table(r), "cost_center_clean", "inner")
 
 
 def triage(scoped: DataFrame, settings: Settings = Settings()) -> DataFrame:

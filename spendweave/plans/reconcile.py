@@ -135,8 +135,7 @@ class Reconciliation:
 
     @cached_property
     def exception_log(self) -> DataFrame:
-        return materialize(hi.exception_log(self.triaged, self.wbs_ownership, self.po_ownership),
-                           "exception_log")
+        return hi.exception_log(self.triaged, self.wbs_ownership, self.po_ownership)
 
     # ---- forecasts ------------------------------------------------------
     @cached_property
@@ -149,8 +148,8 @@ class Reconciliation:
 
     @cached_property
     def forecast_rows(self) -> DataFrame:
-        return fc.data_rows(self.inputs.forecast_cells, self.forecast_sheets, self.forecast_months,
-                            self.settings)
+        return materialize(fc.data_rows(self.inputs.forecast_cells, self.forecast_sheets,
+                                        self.forecast_months, self.settings), "forecast_rows")
 
     @cached_property
     def forecast_kept(self) -> DataFrame:
@@ -158,7 +157,7 @@ class Reconciliation:
 
     @cached_property
     def forecast_numbered(self) -> DataFrame:
-        return materialize(fc.number_source_rows(self.forecast_kept), "forecast_rows")
+        return fc.number_source_rows(self.forecast_kept)
 
     @cached_property
     def staged_forecasts(self) -> DataFrame:

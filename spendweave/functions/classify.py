@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendweave.functions.parse import sign_is_negative_or_missing
-from spendweave.functions.text import strip_ws
 
 
 def keyword_type(doc_text: Column) -> Column:
     """Type named by the memo text, NULL when it names none.
 
     Case-insensitive substring tests in priority order: reversal, accrual,
-    reclass, then invoice or vendor for an actual.
+    reclass, then invoice or vendor for an actual. Edge white space cannot be
+    part of a keyword, so the memo (possibly several KB) is not trimmed first.
     """
-    d = F.lower(strip_ws(doc_text))
+    d = F.lower(doc_text)
     return (F.when(d.contains("reversal"), F.lit("Reversal"))
             .when(d.contains("accrual"), F.lit("Accrual"))
             .when(d.contains("reclass"), F.lit("Reclass"))

@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as str.strip() sees it: Java's White_Space class plus the
-# four ASCII information separators.
-_EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space as Python's str.strip() sees it: tab to carriage return, the four
+# information separators, space, next line, no-break space, Ogham space mark,
+# the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+EDGE_WS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+           + "".join(chr(c) for c in range(0x2000, 0x200B))
+           + "\u2028\u2029\u202f\u205f\u3000")
 
 # Key placeholders that mean "no value", compared after trimming and lower-casing.
 KEY_PLACEHOLDERS = ("", "none", "nan", "#")
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode included."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing white space, Unicode included.
+
+    A character-set trim, not a regular expression: it is cheap enough to
+    repeat where Catalyst inlines it into pushed-down filters.
+    """
+    return F.btrim(c, F.lit(EDGE_WS))
 
 
 def clean_key(c: Column) -> Column:

@@ -19,3 +19,8 @@ def broadcast_sheet_table(df: DataFrame) -> DataFrame:
     spark.sql.adaptive.autoBroadcastJoinThreshold, shuffling the rest.
     """
     return F.broadcast(df)
+
+
+def fits_sheet(df: DataFrame) -> bool:
+    """True when a (small, already written) table has at most SHEET_ROWS rows. Runs a count."""
+    return df.limit(SHEET_ROWS + 1).count() <= SHEET_ROWS

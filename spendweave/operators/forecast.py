@@ -135,8 +135,9 @@ def first_file_wins(rows: DataFrame, settings: Settings = Settings()) -> DataFra
         F.count(F.lit(1)).alias("n_rows"))
     wins = claims.withColumn("first", F.min("file_ord").over(Window.partitionBy("po"))) \
         .where(F.col("file_ord") == F.col("first")).drop("first")
-    hot = wins.where(F.col("n_rows") > settings.hot_key_rows).select("po", "file_ord")
+    hot = wins.where(F.col("n_rows") > settings.hot_key_rows).select("po", "file_ord", "n_rows")
     kept = skew_join(rows, wins.select("po", "file_ord"), ["po", "file_ord"], "left_semi", hot=hot,
+                     hot_rows=settings.hot_key_rows,
                      spread_by=("file_ord", "row_no"))
     no_po = rows.where(F.col("po").isNull())
     first_null = no_po.agg(F.min("file_ord")).scalar()
@@ -196,11 +197,11 @@ def forecast_coverage(watchlist: DataFrame, monthly: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(found, F.col("cpo")))).alias("found_pos"))
 
 
-def forecast_audit(numbered: DataFrame, line_table: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def forecast_audit(numbered: DataFrame, line_table: DataFrame, settings: Settings = Settings(),
+                   lines_fit_sheet: bool = False) -> DataFrame:
     """Kept forecast rows whose canonical PO has a template line, months 0 when absent."""
-    lines = line_table.select("po").distinct()
-    rows = skew_join(numbered, lines, ["po"], "left_semi", hot_rows=settings.hot_key_rows,
-                     spread_by=("source_row",))
+    from spendweave.operators.report import match_lines
+    rows = match_lines(numbered, line_table, lines_fit_sheet, settings, ("source_row",))
     return rows.select("source_row", "po",
                        *[F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in MONTH_COLUMNS],
                        "file_ord", "row_no", "po_raw", "extra")

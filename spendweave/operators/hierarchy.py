@@ -103,15 +103,17 @@ def wbs_ownership(elig: DataFrame, owners: DataFrame, settings: Settings = Setti
 
     Rows of an unshared WBS are not listed (they all continue).
     """
-    hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs")
-    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "inner", hot=hot)
+    hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs", "n_rows")
+    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "inner", hot=hot,
+                     hot_rows=settings.hot_key_rows)
     return rows.withColumn("kept", F.col("cc_ord") == F.col("owner_cc_ord"))
 
 
 def survivors(elig: DataFrame, owners: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Eligible rows of unshared WBS codes plus the owners' rows of shared ones."""
-    hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs")
-    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "left", hot=hot)
+    hot = owners.where(F.col("n_rows") > settings.hot_key_rows).select("wbs", "n_rows")
+    rows = skew_join(elig, owners.drop("n_rows"), ["wbs"], "left", hot=hot,
+                     hot_rows=settings.hot_key_rows)
     return (rows.where(F.col("owner_cc_ord").isNull() | (F.col("cc_ord") == F.col("owner_cc_ord")))
             .drop("owner_cc_ord", "owner_cost_center"))
 
@@ -133,8 +135,8 @@ def po_ownership(surv: DataFrame, placement: DataFrame, settings: Settings = Set
     """Survivor rows whose (cost center, WBS) differ from their PO's placement."""
     placed = placement.select("po", F.col("cost_center").alias("placed_cost_center"),
                               F.col("wbs").alias("placed_wbs"))
-    hot = placement.where(F.col("n_rows") > settings.hot_key_rows).select("po")
-    rows = skew_join(surv, placed, ["po"], "inner", hot=hot)
+    hot = placement.where(F.col("n_rows") > settings.hot_key_rows).select("po", "n_rows")
+    rows = skew_join(surv, placed, ["po"], "inner", hot=hot, hot_rows=settings.hot_key_rows)
     return rows.where((F.col("cost_center") != F.col("placed_cost_center"))
                       | (F.col("wbs") != F.col("placed_wbs")))
 

@@ -134,17 +134,32 @@ def report_rows(lines: DataFrame, merged: DataFrame, placement: DataFrame, annua
                     *METRICS, "total"))
 
 
-def ledger_audit(prepared: DataFrame, lines: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def match_lines(rows: DataFrame, lines: DataFrame, lines_fit_sheet: bool, settings: Settings,
+                spread_by: tuple[str, ...]) -> DataFrame:
+    """Rows whose po has a report line (exact text).
+
+    Report lines are rows of one worksheet; when they fit one (the usual case)
+    they are broadcast and the rows are matched where they are read, with no
+    shuffle of the (wide) rows at all. Otherwise a salted shuffle join keeps
+    a hot PO from landing in one task.
+    """
+    keys = lines.select("po").distinct()
+    if lines_fit_sheet:
+        return rows.join(F.broadcast(keys), "po", "left_semi")
+    return skew_join(rows, keys, ["po"], "left_semi", hot_rows=settings.hot_key_rows,
+                     spread_by=spread_by)
+
+
+def ledger_audit(prepared: DataFrame, lines: DataFrame, settings: Settings = Settings(),
+                 lines_fit_sheet: bool = False) -> DataFrame:
     """Ledger rows of any type or scope whose raw PO equals a line's PO exactly.
 
-    Configured columns lead, the rest follow unchanged. The hot PO's rows are
-    matched against a broadcast of the hot keys, not shuffled into one task.
+    Configured columns lead, the rest follow unchanged.
     """
     derived = {"amount_value", "period_value", "month", "reporting_month", "er", "rekeyed",
                "po_key", "wbs_key", "po_clean", "wbs_clean", "cost_center_clean",
                "gl_line_desc_clean", "gl_trans_desc_clean", "description_clean", "cc_ord"}
-    rows = skew_join(prepared, lines.select("po").distinct(), ["po"], "left_semi",
-                          hot_rows=settings.hot_key_rows)
+    rows = match_lines(prepared, lines, lines_fit_sheet, settings, ("row_id",))
     lead = [c for c in LEDGER_AUDIT_COLUMNS if c in rows.columns]
     rest = [c for c in rows.columns if c not in lead and c not in derived]
     return rows.select(*lead, *rest)

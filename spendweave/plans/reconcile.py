@@ -25,6 +25,7 @@ from spendweave.operators import hierarchy as hi
 from spendweave.operators import ledger as lg
 from spendweave.operators import quality as qa
 from spendweave.operators import report as rp
+from spendweave.operators.broadcast import fits_sheet
 from spendweave.plans.storage import materialize
 from spendweave.settings import EXCEPTION_TYPES, Settings
 from spendweave.sources import template as tp
@@ -190,7 +191,12 @@ class Reconciliation:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return rp.all_lines(self.template_lines, self.appended_lines)
+        return materialize(rp.all_lines(self.template_lines, self.appended_lines), "lines")
+
+    @cached_property
+    def lines_fit_sheet(self) -> bool:
+        """Whether the report lines fit one worksheet, which bounds their broadcast."""
+        return fits_sheet(self.lines)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -226,7 +232,8 @@ class Reconciliation:
     # ---- audits ---------------------------------------------------------
     @cached_property
     def forecast_audit(self) -> DataFrame:
-        return fc.forecast_audit(self.forecast_numbered, self.lines, self.settings)
+        return fc.forecast_audit(self.forecast_numbered, self.lines, self.settings,
+                                 self.lines_fit_sheet)
 
     @cached_property
     def forecast_audit_totals(self) -> DataFrame:
@@ -234,7 +241,7 @@ class Reconciliation:
 
     @cached_property
     def ledger_audit(self) -> DataFrame:
-        return rp.ledger_audit(self.prepared, self.lines, self.settings)
+        return rp.ledger_audit(self.prepared, self.lines, self.settings, self.lines_fit_sheet)
 
     # ---- exception outputs ---------------------------------------------
     @cached_property

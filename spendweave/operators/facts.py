@@ -81,3 +81,15 @@ def nested_hierarchy(roster: DataFrame, placement: DataFrame, facts: DataFrame)
         "accrual:decimal(28,6),actual:decimal(28,6)>>>>")
     return (roster.join(ccs, "cost_center", "left")
             .select("cost_center", "cc_ord", F.coalesce("wbs_map", empty).alias("wbs_map")))
+
+
+def cost_center_rollup(facts: DataFrame) -> DataFrame:
+    """Measures per cost center and month, with a month-NULL total row per cost center.
+
+    A rollup over the facts (a few rows per PO), so its shuffle is small.
+    """
+    sums = [F.sum(m).cast(MONEY).alias(m) for m in ("reversal", "forecast", "accrual", "actual")]
+    return (facts.rollup("cost_center", "month").agg(*sums, F.countDistinct("po").alias("n_pos"))
+            .where(F.col("cost_center").isNotNull())
+            .select("cost_center", F.col("month").cast("int"), "reversal", "forecast", "accrual",
+                    "actual", "n_pos"))

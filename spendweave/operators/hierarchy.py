@@ -1,6 +1,6 @@
 """Cost center -> WBS -> PO placement and the data-quality findings it raises.
 
-The reference behaviour is an ordered pass over the roster's cost centers and
+The business rule is an ordered pass over the roster's cost centers and
 their rows. Two facts make it set-based: WBS ownership never depends on PO
 ownership, and both owners are "first in (cc_ord, row_id) order". So WBS
 owners and PO placements are grouped minima joined back to the rows.

@@ -102,6 +102,22 @@ def prepare(ledger: DataFrame, settings: Settings = Settings()) -> DataFrame:
     }).drop("_er_key"))
 
 
+# Derived columns of the prepared ledger that later steps read.
+DERIVED_COLUMNS = ("type", "amount_value", "period_value", "month", "reporting_month", "po_clean",
+                   "wbs_clean", "cost_center_clean", "er", "rekeyed", "po_key", "wbs_key")
+
+
+def narrow(prepared: DataFrame) -> DataFrame:
+    """The prepared ledger without its long free text: row_id, the short role columns, derived values.
+
+    This is what the totals branch and the hierarchy build read; the memo
+    text (which can run to several KB) and carried columns stay behind.
+    """
+    roles = [c for c in ROLE_COLUMNS if c not in ("doc_text", "gl_line_desc", "gl_trans_desc",
+                                                  "description")]
+    return prepared.select("row_id", *roles, *DERIVED_COLUMNS)
+
+
 def stage(prepared: DataFrame) -> DataFrame:
     """The staged ledger: typed and cleaned values beside the raw ones, one row per posting."""
     return prepared.select(

@@ -141,6 +141,12 @@ def select_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder).roster
 
 
+def select_cost_centers_subset(spark: SparkSession, folder: str,
+                               selection: tuple[str, ...] = ("1001", "1020", "9999")) -> DataFrame:
+    """Roster restricted to a selection; unknown cost centers are ignored."""
+    return run(spark, folder, Settings(selection=selection)).roster
+
+
 def template_lines(spark: SparkSession, folder: str) -> DataFrame:
     """PO -> sheet row of the template's lines."""
     return run(spark, folder).template_lines
@@ -299,6 +305,12 @@ def variance_by_po_month(spark: SparkSession, folder: str) -> DataFrame:
     return variance(run(spark, folder).facts)
 
 
+def cost_center_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures per cost center and month with a total row (month NULL) per cost center."""
+    from spendweave.operators.facts import cost_center_rollup
+    return cost_center_rollup(run(spark, folder).facts)
+
+
 def nested_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Cost center -> WBS -> PO -> month -> measures as one nested value per cost center."""
     return run(spark, folder).nested_hierarchy
@@ -403,6 +415,11 @@ def exception_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder).exception_dashboard(None)
 
 
+def exception_dashboard_month(spark: SparkSession, folder: str, month: str = "202603") -> DataFrame:
+    """Cost center x exception type matrix for one raw month, axes from the whole log."""
+    return run(spark, folder).exception_dashboard(month)
+
+
 def order_months(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar order and labels of the months in the exception log."""
     return run(spark, folder).order_months

@@ -44,17 +44,26 @@ class Reconciliation:
     def prepared(self) -> DataFrame:
         return lg.prepare(self.inputs.ledger, self.settings)
 
+    @cached_property
+    def narrow(self) -> DataFrame:
+        """The typed, cleaned ledger without long text, written once per run.
+
+        The totals branch and the hierarchy build both read it, so the wide
+        ledger is scanned and classified once rather than once per branch.
+        """
+        return materialize(lg.narrow(self.prepared), "narrow_ledger")
+
     @cached_property
     def staged_ledger(self) -> DataFrame:
         return lg.stage(self.prepared)
 
     @cached_property
     def ledger_groups(self) -> DataFrame:
-        return lg.ledger_groups(self.prepared, self.settings)
+        return lg.ledger_groups(self.narrow, self.settings)
 
     @cached_property
     def ledger_monthly(self) -> DataFrame:
-        return lg.ledger_monthly(self.prepared, self.settings)
+        return lg.ledger_monthly(self.narrow, self.settings)
 
     @cached_property
     def resolve_collisions(self) -> DataFrame:
@@ -62,7 +71,7 @@ class Reconciliation:
 
     @cached_property
     def po_attributes(self) -> DataFrame:
-        return lg.po_attributes(self.prepared, self.settings)
+        return lg.po_attributes(self.narrow, self.settings)
 
     # ---- template -------------------------------------------------------
     @cached_property
@@ -92,7 +101,7 @@ class Reconciliation:
     # ---- hierarchy ------------------------------------------------------
     @cached_property
     def flagged(self) -> DataFrame:
-        return hi.with_scope(self.prepared, self.roster)
+        return hi.with_scope(self.narrow, self.roster)
 
     @cached_property
     def scoped(self) -> DataFrame:

@@ -57,3 +57,23 @@ def test_merge_is_idempotent(spark, data_dir):
                            .select("po", "line_no", "month", "metric", "value"))
     cols = ["po", "line_no", "month", "metric", "value"]
     assert same(merged.select(*cols), again.select(*cols))
+
+
+def test_cost_center_rollup_adds_up(spark, data_dir):
+    from spendweave.operators.facts import cost_center_rollup
+    rec = Reconciliation(read_inputs(spark, str(data_dir / "sf0.001")))
+    roll = cost_center_rollup(rec.facts)
+    totals = {r.cost_center: r.actual for r in roll.where(F.col("month").isNull()).collect()}
+    brute = {r.cost_center: r.a for r in rec.facts.groupBy("cost_center").agg(F.sum("actual").alias("a")).collect()}
+    assert totals == brute
+    months = roll.where(F.col("month").isNotNull()).groupBy("cost_center").agg(F.sum("actual").alias("a"))
+    assert {r.cost_center: r.a for r in months.collect()} == brute
+
+
+def test_dashboard_for_one_month_keeps_axes(spark, data_dir):
+    rec = Reconciliation(read_inputs(spark, str(data_dir / "sf0.001")))
+    everything = rec.exception_dashboard(None)
+    one = rec.exception_dashboard("202603")
+    assert same(everything.select("cost_center", "exception_type"), one.select("cost_center", "exception_type"))
+    want = rec.exception_log.where(F.col("month") == "202603").count()
+    assert sum(r["count"] for r in one.where(F.col("exception_type") != "TOTAL").collect()) == want

@@ -36,6 +36,29 @@ def monthly_facts(placement: DataFrame, ledger_months: DataFrame, forecast_month
                     measure("reversal"), measure("forecast"), measure("accrual"), measure("actual")))
 
 
+def add_measure(facts: DataFrame, placement: DataFrame, source: DataFrame, name: str,
+                missing: str = "zero") -> DataFrame:
+    """Facts with one more measure from a (po, month, value) source, such as a budget.
+
+    Like the ledger and forecast sides, the source is keyed by PO text alone
+    and cut to placed POs first. A month the source has but the facts lack
+    becomes a new row with the other measures absent (0, or NULL with
+    missing='null'); source POs that are not placed drop out.
+    """
+    placed = placement.select("po", "cost_center", "wbs")
+    extra = (source.join(placed.select("po"), "po", "left_semi")
+             .groupBy("po", F.col("month").cast("int").alias("month"))
+             .agg(F.sum("value").cast(MONEY).alias(name)))
+    both = facts.drop("cost_center", "wbs").join(extra, ["po", "month"], "full")
+    measures = [c for c in facts.columns if c not in ("cost_center", "wbs", "po", "month")]
+
+    def fill(c: str) -> F.Column:
+        return (F.coalesce(F.col(c), F.lit(0)) if missing == "zero" else F.col(c)).cast(MONEY).alias(c)
+
+    return (both.join(placed, "po")
+            .select("cost_center", "wbs", "po", "month", *[fill(c) for c in measures], fill(name)))
+
+
 def variance(facts: DataFrame) -> DataFrame:
     """Monthly facts with variance = actual - forecast, in exact decimals."""
     return facts.select("cost_center", "wbs", "po", "month", "actual", "forecast",

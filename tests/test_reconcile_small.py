@@ -167,3 +167,17 @@ def test_selection_changes_owners(inputs):
     assert rows(scoped.roster, "cost_center", "cc_ord") == [("1001", 1), ("1020", 4)]
     # Without 1003 in scope, W1 is not shared and 1001 places P1.
     assert rows(scoped.placement, "po", "cost_center", "wbs") == [(P1, "1001", "W1")]
+
+
+def test_budget_measure(spark, rec):
+    from spendweave.operators.facts import add_measure
+    # Made-up budget rows: one for a placed PO month, one new month, one unplaced PO.
+    budget = spark.createDataFrame([(P1, 2, Decimal("90")), (P1, 7, Decimal("12")),
+                                    ("4599999999", 1, Decimal("5"))],
+                                   "po string, month int, value decimal(28,6)")
+    got = add_measure(rec.facts, rec.placement, budget, "budget")
+    by_key = {(r.po, r.month): (r.actual, r.budget) for r in got.collect()}
+    assert by_key[(P1, 2)] == (Decimal("100"), Decimal("90"))
+    assert by_key[(P1, 7)] == (Decimal("0"), Decimal("12"))
+    assert by_key[(P1, 3)] == (Decimal("11"), Decimal("0"))
+    assert not any(po == "4599999999" for po, _ in by_key)

@@ -295,6 +295,71 @@ SELECT p.cost_center, p.wbs, b.po, CAST(b.month AS INTEGER) AS month,
        CAST(coalesce(b.actual, 0) AS DECIMAL(28,6)) AS actual
 FROM both_sides b JOIN placement p ON b.po = p.po"""
 
+PERIOD_MONTH_SQL = f"WITH {LEDGER_ROWS.strip()}\nSELECT row_id, month FROM ledger"
+
+PARSE_LEDGER_AMOUNTS_SQL = f"WITH {LEDGER_ROWS.strip()}\nSELECT row_id, amount_value FROM ledger"
+
+EXTRACT_ER_NUMBER_SQL = f"WITH {LEDGER_ROWS.strip()}\nSELECT row_id, er FROM ledger"
+
+CLEAN_LEDGER_KEYS_SQL = f"""WITH {LEDGER_ROWS.strip()}
+SELECT row_id, po_c AS po, wbs_c AS wbs, cc_c AS cost_center, gl1 AS gl_line_desc,
+       gl2 AS gl_trans_desc, ds AS description
+FROM ledger"""
+
+SCOPE_TO_ROSTER_SQL = f"""WITH {HIERARCHY.strip()}
+SELECT row_id, cc_c AS cost_center, cc_ord FROM scoped"""
+
+FLAG_MISSING_KEYS_SQL = f"""WITH {HIERARCHY.strip()}
+SELECT row_id, finding AS exception_type, cc_c AS cost_center, po_key AS po, wbs_key AS wbs
+FROM triaged WHERE finding LIKE 'MISSING%'"""
+
+LEDGER_PROFILE_SQL = f"""WITH {HIERARCHY.strip()}
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE po_c IS NULL) AS BIGINT) AS missing_po,
+       CAST(count(*) FILTER (WHERE wbs_c IS NULL) AS BIGINT) AS missing_wbs,
+       CAST(count(*) FILTER (WHERE cc_c IS NULL) AS BIGINT) AS missing_cost_center,
+       CAST((SELECT count(*) FROM scoped WHERE type <> 'Reclass' AND rekeyed) AS BIGINT)
+         AS rekeyed_in_scope
+FROM ledger"""
+
+EXCEPTIONS_BY_COST_CENTER_SQL = f"""WITH {HIERARCHY.strip()},
+named AS (SELECT CASE WHEN cost_center IS NULL OR cost_center = '' THEN 'Unknown'
+                      ELSE cost_center END AS cc, exception_type FROM exception_log)
+SELECT cc AS cost_center, CAST(NULL AS VARCHAR) AS exception_type, CAST(count(*) AS BIGINT) AS count
+FROM named GROUP BY cc
+UNION ALL
+SELECT cc, exception_type, CAST(count(*) AS BIGINT) FROM named GROUP BY cc, exception_type"""
+
+TEMPLATE_LINES_SQL = f"""WITH
+marker AS (SELECT min(row_no) AS m FROM template_cells
+           WHERE col_no = 1 AND value = 'Previous Period Invoices'),
+cells AS (SELECT DISTINCT row_no, {_strip('value')} AS po FROM template_cells, marker
+          WHERE col_no = 2 AND row_no > 16 AND row_no < marker.m AND value IS NOT NULL)
+SELECT po, CAST(max(row_no) AS INTEGER) AS line_no FROM cells
+WHERE po <> '' AND lower(po) <> 'none' GROUP BY po"""
+
+READ_FORECAST_SHEETS_SQL = f"""WITH {FORECASTS.strip()},
+files AS (SELECT file_ord, min(file_name) AS file_name FROM forecast_cells GROUP BY file_ord),
+names AS (SELECT file_ord, sheet_ord, min(sheet_name) AS sheet_name FROM forecast_cells
+          GROUP BY file_ord, sheet_ord)
+SELECT f.file_ord, f.file_name, l.sheet_ord IS NOT NULL AS loaded, l.sheet_ord, n.sheet_name
+FROM files f LEFT JOIN loaded l USING (file_ord)
+LEFT JOIN names n ON n.file_ord = l.file_ord AND n.sheet_ord = l.sheet_ord"""
+
+CANONICAL_FORECAST_PO_SQL = f"WITH {FORECASTS.strip()}\nSELECT file_ord, row_no, po_raw, po FROM canon"
+
+FIRST_FILE_WINS_SQL = f"WITH {FORECASTS.strip()}\nSELECT file_ord, row_no, po FROM kept"
+
+FORECAST_DUPLICATES_SQL = f"""WITH {FORECASTS.strip()}
+SELECT po, CAST(min(file_ord) AS INTEGER) AS first_file_ord,
+       CAST(count(DISTINCT file_ord) AS BIGINT) AS n_files
+FROM canon WHERE po IS NOT NULL GROUP BY po HAVING count(DISTINCT file_ord) >= 2"""
+
+FORECAST_LINEAGE_SQL = f"""WITH {FORECASTS.strip()}
+SELECT po, CAST(month AS INTEGER) AS month,
+       coalesce(list_sort(list_distinct(list(source_row) FILTER (WHERE value <> 0))), []) AS source_rows
+FROM staged GROUP BY po, month"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -313,4 +378,18 @@ BY_QUERY = {
     "number_source_rows": NUMBER_SOURCE_ROWS_SQL,
     "forecast_monthly": FORECAST_MONTHLY_SQL,
     "monthly_facts": MONTHLY_FACTS_SQL,
+    "period_month": PERIOD_MONTH_SQL,
+    "parse_ledger_amounts": PARSE_LEDGER_AMOUNTS_SQL,
+    "extract_er_number": EXTRACT_ER_NUMBER_SQL,
+    "clean_ledger_keys": CLEAN_LEDGER_KEYS_SQL,
+    "scope_to_roster": SCOPE_TO_ROSTER_SQL,
+    "flag_missing_keys": FLAG_MISSING_KEYS_SQL,
+    "ledger_profile": LEDGER_PROFILE_SQL,
+    "exceptions_by_cost_center": EXCEPTIONS_BY_COST_CENTER_SQL,
+    "template_lines": TEMPLATE_LINES_SQL,
+    "read_forecast_sheets": READ_FORECAST_SHEETS_SQL,
+    "canonical_forecast_po": CANONICAL_FORECAST_PO_SQL,
+    "first_file_wins": FIRST_FILE_WINS_SQL,
+    "forecast_duplicates": FORECAST_DUPLICATES_SQL,
+    "forecast_lineage": FORECAST_LINEAGE_SQL,
 }

@@ -77,3 +77,17 @@ def test_dashboard_for_one_month_keeps_axes(spark, data_dir):
     assert same(everything.select("cost_center", "exception_type"), one.select("cost_center", "exception_type"))
     want = rec.exception_log.where(F.col("month") == "202603").count()
     assert sum(r["count"] for r in one.where(F.col("exception_type") != "TOTAL").collect()) == want
+
+
+def test_outputs_replace_and_count_back(spark, data_dir, tmp_path):
+    from spendweave.plans import outputs
+    rec = Reconciliation(read_inputs(spark, str(data_dir / "sf0.001")))
+    folder = str(tmp_path / "run")
+    first = dict(outputs.write_outputs(spark, rec, folder).collect())
+    again = dict(outputs.write_outputs(spark, rec, folder).collect())
+    assert first == again
+    tables = outputs.output_tables(rec)
+    assert set(first) == set(outputs.OUTPUT_NAMES)
+    assert all(first[name] == df.count() for name, df in tables.items())
+    report = outputs.read_output(spark, folder, "report", rec.report)
+    assert dict(report.dtypes)["cost_center"] == "string"

@@ -338,6 +338,34 @@ cells AS (SELECT DISTINCT row_no, {_strip('value')} AS po FROM template_cells, m
 SELECT po, CAST(max(row_no) AS INTEGER) AS line_no FROM cells
 WHERE po <> '' AND lower(po) <> 'none' GROUP BY po"""
 
+# Template lines (PO -> sheet row) as a fragment for the template queries below.
+LINES = f"""
+marker AS (SELECT min(row_no) AS m FROM template_cells
+           WHERE col_no = 1 AND value = 'Previous Period Invoices'),
+po_cells AS (SELECT DISTINCT row_no, {_strip('value')} AS po FROM template_cells, marker
+             WHERE col_no = 2 AND row_no > 16 AND row_no < marker.m AND value IS NOT NULL),
+lines AS (SELECT po, CAST(max(row_no) AS INTEGER) AS line_no FROM po_cells
+          WHERE po <> '' AND lower(po) <> 'none' GROUP BY po),
+cells AS (SELECT DISTINCT row_no, col_no, value FROM template_cells)"""
+
+TEMPLATE_VALUES_SQL = f"""WITH {LINES.strip()}
+SELECT l.po, l.line_no, CAST((c.col_no - 14) // 5 + 1 AS INTEGER) AS month,
+       CASE (c.col_no - 14) % 5 WHEN 0 THEN 'reversal' WHEN 1 THEN 'forecast'
+                                WHEN 2 THEN 'accrual' ELSE 'actual' END AS metric,
+       {_dec('c.value')} AS value
+FROM cells c JOIN lines l ON c.row_no = l.line_no
+WHERE c.col_no >= 14 AND c.col_no < 74 AND (c.col_no - 14) % 5 < 4
+      AND c.value IS NOT NULL AND {_strip('c.value')} <> ''"""
+
+TEMPLATE_TOTAL_COLUMN_SQL = f"""WITH {LINES.strip()},
+total_col AS (SELECT col_no FROM cells
+              WHERE row_no <= 25 AND regexp_matches(value, '(?i)total\\s+[0-9]{{4}}')
+              ORDER BY row_no, col_no LIMIT 1)
+SELECT l.po, l.line_no, CAST(t.col_no AS INTEGER) AS total_col,
+       {_dec('c.value')} AS existing_total
+FROM lines l CROSS JOIN total_col t
+LEFT JOIN cells c ON c.row_no = l.line_no AND c.col_no = t.col_no"""
+
 READ_FORECAST_SHEETS_SQL = f"""WITH {FORECASTS.strip()},
 files AS (SELECT file_ord, min(file_name) AS file_name FROM forecast_cells GROUP BY file_ord),
 names AS (SELECT file_ord, sheet_ord, min(sheet_name) AS sheet_name FROM forecast_cells
@@ -392,4 +420,6 @@ BY_QUERY = {
     "first_file_wins": FIRST_FILE_WINS_SQL,
     "forecast_duplicates": FORECAST_DUPLICATES_SQL,
     "forecast_lineage": FORECAST_LINEAGE_SQL,
+    "template_values": TEMPLATE_VALUES_SQL,
+    "template_total_column": TEMPLATE_TOTAL_COLUMN_SQL,
 }

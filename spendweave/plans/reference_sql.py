@@ -388,6 +388,22 @@ SELECT po, CAST(month AS INTEGER) AS month,
        coalesce(list_sort(list_distinct(list(source_row) FILTER (WHERE value <> 0))), []) AS source_rows
 FROM staged GROUP BY po, month"""
 
+FORECAST_COVERAGE_SQL = f"""WITH {FORECASTS.strip()},
+forecast_pos AS (SELECT DISTINCT po FROM forecast_monthly WHERE po IS NOT NULL),
+watched AS (
+  SELECT list_name, po,
+    CASE WHEN regexp_matches(po, '^[0-9]*\\.?[0-9]*$') AND regexp_matches(po, '[0-9]')
+         THEN coalesce(nullif(ltrim(regexp_extract(po, '^([0-9]*)', 1), '0'), ''), '0')
+         ELSE po END AS cpo
+  FROM po_watchlist),
+flagged AS (
+  SELECT w.list_name, w.po, w.cpo, f.po IS NOT NULL AND w.po IS NOT NULL AS found
+  FROM watched w LEFT JOIN forecast_pos f ON w.cpo = f.po)
+SELECT list_name, CAST(count(po) AS BIGINT) AS listed,
+       CAST(count(*) FILTER (WHERE found) AS BIGINT) AS found,
+       coalesce(list_sort(list_distinct(list(cpo) FILTER (WHERE found))), []) AS found_pos
+FROM flagged GROUP BY list_name"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -422,4 +438,5 @@ BY_QUERY = {
     "forecast_lineage": FORECAST_LINEAGE_SQL,
     "template_values": TEMPLATE_VALUES_SQL,
     "template_total_column": TEMPLATE_TOTAL_COLUMN_SQL,
+    "forecast_coverage": FORECAST_COVERAGE_SQL,
 }

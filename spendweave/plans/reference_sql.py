@@ -404,6 +404,32 @@ SELECT list_name, CAST(count(po) AS BIGINT) AS listed,
        coalesce(list_sort(list_distinct(list(cpo) FILTER (WHERE found))), []) AS found_pos
 FROM flagged GROUP BY list_name"""
 
+def _display_po(x: str) -> str:
+    return f"coalesce(upper(nullif(regexp_extract({x}, '(?i)^ER[0-9]+', 0), '')), {x})"
+
+
+DISPLAY_PO_SQL = f"""WITH {HIERARCHY.strip()}
+SELECT row_id, exception_type, po, {_display_po('po')} AS display_po FROM exception_log"""
+
+EXCEPTION_ROWS_SQL = f"""WITH {HIERARCHY.strip()}
+SELECT row_id, coalesce(cost_center, '') AS cost_center, coalesce(wbs, '') AS wbs,
+       coalesce({_display_po('po')}, '') AS po, coalesce(exception_type, '') AS exception_type,
+       coalesce(month, '') AS month, coalesce(amount, '') AS amount, coalesce(type, '') AS type
+FROM exception_log"""
+
+EXCEPTIONS_BY_MONTH_SQL = f"""WITH {HIERARCHY.strip()},
+named AS (
+  SELECT CASE WHEN month IS NULL OR month = '' THEN 'Unknown' ELSE month END AS m,
+         CASE WHEN cost_center IS NULL OR cost_center = '' THEN 'Unknown' ELSE cost_center END AS cc,
+         exception_type
+  FROM exception_log)
+SELECT m AS month, 'total' AS breakdown, CAST(NULL AS VARCHAR) AS item, CAST(count(*) AS BIGINT) AS count
+FROM named GROUP BY m
+UNION ALL
+SELECT m, 'type', exception_type, CAST(count(*) AS BIGINT) FROM named GROUP BY m, exception_type
+UNION ALL
+SELECT m, 'cost_center', cc, CAST(count(*) AS BIGINT) FROM named GROUP BY m, cc"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -439,4 +465,7 @@ BY_QUERY = {
     "template_values": TEMPLATE_VALUES_SQL,
     "template_total_column": TEMPLATE_TOTAL_COLUMN_SQL,
     "forecast_coverage": FORECAST_COVERAGE_SQL,
+    "display_po": DISPLAY_PO_SQL,
+    "exception_rows": EXCEPTION_ROWS_SQL,
+    "exceptions_by_month": EXCEPTIONS_BY_MONTH_SQL,
 }

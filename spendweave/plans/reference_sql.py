@@ -430,6 +430,18 @@ SELECT m, 'type', exception_type, CAST(count(*) AS BIGINT) FROM named GROUP BY m
 UNION ALL
 SELECT m, 'cost_center', cc, CAST(count(*) AS BIGINT) FROM named GROUP BY m, cc"""
 
+EXCEPTION_DASHBOARD_SQL = f"""WITH {HIERARCHY.strip()},
+named AS (SELECT CASE WHEN cost_center IS NULL OR cost_center = '' THEN 'Unknown'
+                      ELSE cost_center END AS cc, exception_type FROM exception_log),
+ccs AS (SELECT DISTINCT cc FROM named),
+types AS (SELECT DISTINCT exception_type FROM named)
+SELECT c.cc AS cost_center, t.exception_type, CAST(count(n.cc) AS BIGINT) AS count
+FROM ccs c CROSS JOIN types t
+LEFT JOIN named n ON n.cc = c.cc AND n.exception_type = t.exception_type
+GROUP BY c.cc, t.exception_type
+UNION ALL
+SELECT cc, 'TOTAL', CAST(count(*) AS BIGINT) FROM named GROUP BY cc"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -468,4 +480,5 @@ BY_QUERY = {
     "display_po": DISPLAY_PO_SQL,
     "exception_rows": EXCEPTION_ROWS_SQL,
     "exceptions_by_month": EXCEPTIONS_BY_MONTH_SQL,
+    "exception_dashboard": EXCEPTION_DASHBOARD_SQL,
 }

@@ -442,6 +442,14 @@ GROUP BY c.cc, t.exception_type
 UNION ALL
 SELECT cc, 'TOTAL', CAST(count(*) AS BIGINT) FROM named GROUP BY cc"""
 
+LEDGER_MONTHLY_SUMMED_SQL = f"""WITH {MONTHLY.strip()}
+SELECT po, CAST(rm AS INTEGER) AS month,
+  CAST(coalesce(sum(amount) FILTER (WHERE type = 'Actual'), 0) AS DECIMAL(28,6)) AS actual,
+  CAST(coalesce(sum(amount) FILTER (WHERE type = 'Accrual'), 0) AS DECIMAL(28,6)) AS accrual,
+  CAST(coalesce(sum(amount) FILTER (WHERE type = 'Reversal'), 0) AS DECIMAL(28,6)) AS reversal,
+  CAST(0 AS DECIMAL(28,6)) AS reclass
+FROM group_rm WHERE rm BETWEEN 1 AND 12 GROUP BY po, rm"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -481,4 +489,5 @@ BY_QUERY = {
     "exception_rows": EXCEPTION_ROWS_SQL,
     "exceptions_by_month": EXCEPTIONS_BY_MONTH_SQL,
     "exception_dashboard": EXCEPTION_DASHBOARD_SQL,
+    "ledger_monthly_summed": LEDGER_MONTHLY_SUMMED_SQL,
 }

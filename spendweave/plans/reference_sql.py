@@ -450,6 +450,14 @@ SELECT po, CAST(rm AS INTEGER) AS month,
   CAST(0 AS DECIMAL(28,6)) AS reclass
 FROM group_rm WHERE rm BETWEEN 1 AND 12 GROUP BY po, rm"""
 
+# Monthly totals where re-keyed expense rows count under their ER number and WBS 'ER'.
+LEDGER_MONTHLY_ER_KEYS_SQL = "WITH " + (
+    f"{LEDGER_ROWS.strip()},\n"
+    "rekeyed_ledger AS (SELECT * REPLACE (CASE WHEN rekeyed THEN po_key ELSE po END AS po, "
+    "CASE WHEN rekeyed THEN wbs_key ELSE wbs END AS wbs) FROM ledger),"
+    + GROUPS_AND_MONTHS.replace("  FROM ledger\n", "  FROM rekeyed_ledger\n", 1)
+    + "\nSELECT * FROM ledger_monthly")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -490,4 +498,5 @@ BY_QUERY = {
     "exceptions_by_month": EXCEPTIONS_BY_MONTH_SQL,
     "exception_dashboard": EXCEPTION_DASHBOARD_SQL,
     "ledger_monthly_summed": LEDGER_MONTHLY_SUMMED_SQL,
+    "ledger_monthly_er_keys": LEDGER_MONTHLY_ER_KEYS_SQL,
 }

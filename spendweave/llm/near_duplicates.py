@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendweave.llm.components import connected_components
@@ -64,11 +64,10 @@ def _class_components(texts: DataFrame, classes: DataFrame, shingle_words: int,
                       percent: int) -> DataFrame:
     """Components over the confirmed links between classes.
 
-    Each bucket (texts that agree on a band) first compares its members with
-    its smallest one, which joins groups of copies with one link per member.
-    Members that end up outside that one's component are then compared with
-    the rest of the bucket, four times as many of them in each round, until
-    no bucket holds an untried pair from two components.
+    Texts that agree on a band share a bucket. Each member is first compared
+    with the bucket's smallest one, which joins a group of copies with one
+    link per member instead of all pairs. What then still stands apart from
+    its bucket's smallest member is compared by rare shingles.
     """
     buckets = classes.select("doc", "n", F.posexplode("bands").alias("band", "key"))
     heads = (buckets.groupBy("band", "key").agg(F.min(F.struct("doc", "n")).alias("head"),
@@ -79,33 +78,41 @@ def _class_components(texts: DataFrame, classes: DataFrame, shingle_words: int,
     sets = materialize(texts.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
                        .mapInArrow(_set_reader(shingle_words), "doc long, shingles array<long>"),
                        "shingle-sets")
-    close = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
-    links = _confirmed(shared.where("doc <> head").where(close), sets, percent)
-    tried, some = None, 4
-    while True:
-        components = connected_components(links)
-        at = components.select(F.col("node").alias("doc"), F.col("component").alias("doc_in"))
-        at_head = components.select(F.col("node").alias("head"), F.col("component").alias("head_in"))
-        placed = (shared.join(at, "doc", "left").join(at_head, "head", "left")
-                  .withColumn("doc_in", F.coalesce("doc_in", "doc"))
-                  .withColumn("head_in", F.coalesce("head_in", "head")))
-        apart = placed.where("doc_in <> head_in")
-        if tried is not None:
-            apart = apart.join(tried, ["band", "key", "doc"], "left_anti")
-        order = Window.partitionBy("band", "key").orderBy("doc")
-        apart = materialize(apart.withColumn("place", F.row_number().over(order))
-                            .where(F.col("place") <= some)
-                            .select("band", "key", "doc", "n", "doc_in"), "apart")
-        if apart.isEmpty():
-            return components
-        chosen = apart.select("band", "key", F.col("doc").alias("head"), F.col("n").alias("head_n"),
-                              F.col("doc_in").alias("other_in"))
-        pairs = (placed.select("band", "key", "doc", "n", "doc_in").join(chosen, ["band", "key"])
-                 .where("doc_in <> other_in").where(close))
-        links = materialize(links.union(_confirmed(pairs, sets, percent)), "links")
-        done = apart.select("band", "key", "doc")
-        tried = materialize(done if tried is None else tried.union(done), "tried")
-        some *= 4
+    alike = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
+    links = _confirmed(shared.where("doc <> head").where(alike), sets, percent)
+    components = connected_components(links)
+    at = components.select(F.col("node").alias("doc"), F.col("component").alias("doc_in"))
+    at_head = components.select(F.col("node").alias("head"), F.col("component").alias("head_in"))
+    apart = materialize(shared.join(at, "doc", "left").join(at_head, "head", "left")
+                        .where("coalesce(doc_in, doc) <> coalesce(head_in, head)")
+                        .select("band", "key", "doc"), "apart")
+    mates = shared.join(apart.select("band", "key").distinct(), ["band", "key"], "left_semi")
+    pairs = _pairs_by_rare_shingles(
+        sets.join(mates.select("doc").distinct(), "doc", "left_semi"),
+        apart.select("doc").distinct(), percent)
+    return connected_components(links.union(_confirmed(pairs, sets, percent)))
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """All pairs (doc, head) that can be alike enough, with doc among the wanted ones.
+
+    With the shingles of both texts in one order, rarest first, two sets that
+    share at least `least` shingles must share one among the first
+    n - least + 1 of each. Edited copies of one text start with their own
+    edits, so they meet only where they share some of these.
+    """
+    items = sets.select("doc", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = items.groupBy("shingle").agg(F.count("*").alias("texts"))
+    first = F.expr(f"slice(array_sort(collect_list(struct(texts, shingle))), 1, "
+                   f"n - cast(ceil({percent} * n / 100) as int) + 1)")
+    rare = materialize(items.join(counts, "shingle").groupBy("doc", "n").agg(first.alias("rare"))
+                       .select("doc", "n", F.posexplode("rare").alias("place", "item"))
+                       .select("doc", "n", "place", "item.shingle"), "rare-shingles")
+    others = rare.select(F.col("doc").alias("head"), F.col("n").alias("head_n"),
+                         F.col("place").alias("head_place"), "shingle")
+    least = f"ceil({percent} * (n + head_n) / {100 + percent})"
+    return (rare.join(wanted, "doc", "left_semi").join(others, "shingle")
+            .where(f"doc <> head AND place <= n - {least} AND head_place <= head_n - {least}"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendweave.llm import bpe, near_duplicates as near, token_files
+from spendweave.llm import (bpe, decontamination, fingerprints, near_duplicates as near, personal_data, quality,
+                            repeats, token_files, toxicity)
 from spendweave.llm.wordids import tokenizer_file
 from spendweave.plans.storage import run_folder
 from spendweave.sources.tables import read_table
@@ -27,3 +29,43 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every text with a byte-level BPE vocabulary; digests of both."""
     return bpe.round_trip_digests(read_table(spark, sf_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers, and secrets in every text."""
+    return personal_data.find_personal_data(read_table(spark, sf_dir, "documents")).drop("n_secret")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every text, judged with its source (as host) and language section (as path)."""
+    docs = read_table(spark, sf_dir, "documents")
+    examples = docs.join(read_table(spark, sf_dir, "labels"), "doc_id")
+    return quality.score_quality(docs, quality.train(examples), F.col("source"), F.col("lang"))
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, also with small edits."""
+    return decontamination.find_passages(read_table(spark, sf_dir, "documents"),
+                                         read_table(spark, sf_dir, "benchmark"))
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.crc32(F.col(column).cast("string")) % buckets
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every text; a quarter of the labels is held out from learning."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _bucket("doc_id", 4) == 2
+    examples = docs.where(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id")
+    scored = toxicity.score(docs, toxicity.train(examples))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every text without passages of 50 words that an earlier document holds."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents"))

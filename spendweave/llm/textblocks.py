@@ -121,3 +121,13 @@ def list_column(values: np.ndarray, lengths: Iterable[int], kind: pa.DataType =
     """A list column out of flat values and the length of each row's list."""
     offsets = np.concatenate([[0], np.cumsum(np.fromiter(lengths, np.int64))]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
+
+
+def run_least(values: np.ndarray, n: int) -> np.ndarray:
+    """Least of the n values that start at each place; shorter towards the end."""
+    least, size = values, 1
+    while size < n:
+        step = min(size, n - size)
+        least = np.minimum(least, np.concatenate([least[step:], least[len(least) - step:]])[:len(least)])
+        size += step
+    return least

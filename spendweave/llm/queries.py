@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendweave.llm import (bpe, decontamination, fingerprints, near_duplicates as near, personal_data, quality,
+from spendweave.llm import (bpe, decontamination, fingerprints, language_model, near_duplicates as near, personal_data, quality,
                             repeats, token_files, toxicity)
 from spendweave.llm.wordids import tokenizer_file
 from spendweave.plans.storage import run_folder
@@ -69,3 +69,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every text without passages of 50 words that an earlier document holds."""
     return repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every text; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    return language_model.score_texts(docs, _bucket("doc_id", 5) == 1, tokenizer_file("byte_bpe_50k.json"))

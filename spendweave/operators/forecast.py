@@ -91,8 +91,15 @@ def month_columns(cells: DataFrame, sheets: DataFrame, settings: Settings = Sett
 
 def _column_roles(cells: DataFrame, sheets: DataFrame, months: DataFrame,
                   settings: Settings) -> DataFrame:
-    """Per loaded file and column: its header, winning month (if any) and PO flag."""
+    """Per loaded file and column: its header, winning month (if any) and PO flag.
+
+    Of columns with the same header the first counts; later ones are renamed
+    'header.1', 'header.2' and so on, and carried as other cells.
+    """
     h = headers(loaded_cells(cells, sheets)).drop("sheet_ord")
+    again = F.dense_rank().over(Window.partitionBy("file_ord", "header").orderBy("col_no")) - 1
+    h = h.withColumn("header", F.when(F.col("header").isNotNull() & (again > 0),
+                                      F.concat("header", F.lit("."), again.cast("string"))).otherwise(F.col("header")))
     po_col = (h.where(F.col("header") == settings.forecast_po_header)
               .groupBy("file_ord").agg(F.min("col_no").alias("po_col")))
     winners = months.where("wins").select("header", "month")
@@ -212,3 +219,9 @@ def forecast_audit_totals(audit: DataFrame, po: str | None = None) -> DataFrame:
     rows = audit if po is None else audit.where(F.col("po") == po)
     return rows.agg(F.lit("PO Total").alias("label"), F.count(F.lit(1)).alias("n_rows"),
                     *[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in MONTH_COLUMNS])
+
+
+def forecast_audit_totals_by_po(audit: DataFrame) -> DataFrame:
+    """The 'PO Total' row of the audit filtered to one PO, for every PO in it."""
+    return audit.groupBy("po").agg(F.first(F.lit("PO Total")).alias("label"), F.count(F.lit(1)).alias("n_rows"),
+                                   *[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in MONTH_COLUMNS])

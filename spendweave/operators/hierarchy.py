@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendweave.functions.text import clean_key
 from spendweave.operators.broadcast import broadcast_sheet_table
 from spendweave.operators.joins import skew_join
 from spendweave.operators.numbering import dense_number
@@ -45,6 +46,12 @@ def scope_to_roster(prepared: DataFrame, roster: DataFrame) -> DataFrame:
     return prepared.join(broadcast_sheet_table(r), "cost_center_clean", "inner")
 
 
+def on_roster(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+    """Role-mapped ledger rows whose cleaned cost center is on the roster, unchanged."""
+    r = roster.select(F.col("cost_center").alias("on_roster"))
+    return ledger.join(broadcast_sheet_table(r), clean_key(F.col("cost_center")) == F.col("on_roster"), "left_semi")
+
+
 def triage(scoped: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Narrow per-row frame of the hierarchy build, with its finding.
 
@@ -56,8 +63,8 @@ def triage(scoped: DataFrame, settings: Settings = Settings()) -> DataFrame:
                .when(po.isNull() & wbs.isNull(), F.lit("MISSING_WBS_AND_PO"))
                .when(wbs.isNull(), F.lit("MISSING_WBS"))
                .when(po.isNull(), F.lit("MISSING_PO")))
-    for cond, label in settings.exception_rules:
-        finding = finding.when(cond, F.lit(label))
+    if settings.exception_rules:
+        finding = F.coalesce(finding, F.col("user_finding"))
     return scoped.select(
         "row_id", "cc_ord", F.col("cost_center_clean").alias("cost_center"),
         "po_key", "wbs_key", "po_clean", "wbs_clean", "type",

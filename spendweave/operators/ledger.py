@@ -95,16 +95,21 @@ def prepare(ledger: DataFrame, settings: Settings = Settings()) -> DataFrame:
     er_key = F.when(candidate, F.coalesce(F.col("er"), er_at_start(F.col("po_clean"))))
     df = df.withColumn("_er_key", er_key)
     rekeyed = F.col("_er_key").isNotNull()
-    return (df.withColumns({
+    df = df.withColumns({
         "rekeyed": rekeyed,
         "po_key": F.when(rekeyed, F.col("_er_key")).otherwise(F.col("po_clean")),
         "wbs_key": F.when(rekeyed, F.lit("ER")).otherwise(F.col("wbs_clean")),
-    }).drop("_er_key"))
+    }).drop("_er_key")
+    # User exception rules may test any column, so they are decided here, on the whole row.
+    found = F.lit(None).cast("string")
+    for condition, label in reversed(settings.exception_rules):
+        found = F.when(condition, F.lit(label)).otherwise(found)
+    return df.withColumn("user_finding", found)
 
 
 # Derived columns of the prepared ledger that later steps read.
 DERIVED_COLUMNS = ("type", "amount_value", "period_value", "month", "reporting_month", "po_clean",
-                   "wbs_clean", "cost_center_clean", "er", "rekeyed", "po_key", "wbs_key")
+                   "wbs_clean", "cost_center_clean", "er", "rekeyed", "po_key", "wbs_key", "user_finding")
 
 
 def narrow(prepared: DataFrame) -> DataFrame:

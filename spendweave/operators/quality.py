@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendweave.functions.keys import display_po
 from spendweave.functions.parse import period_month
-from spendweave.functions.text import strip_ws
+from spendweave.functions.text import is_blank, strip_ws
 from spendweave.settings import EXCEPTION_TYPES, MONTH_LABELS
 
 _TEXT = ("cost_center", "wbs", "po", "exception_type", "month", "amount", "type")
@@ -29,8 +29,8 @@ def exception_rows(log: DataFrame) -> DataFrame:
 def exception_detail(log: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each exception with its whole source row: fixed leading columns, then the rest.
 
-    Month and amount are the raw texts. The join is on the unique row_id, so it
-    has no hot key; source rows are joined only here, at the end.
+    `ledger` is role-mapped. Month and amount are the raw texts. The join is on
+    the unique row_id, so it has no hot key; source rows are joined only here.
     """
     lead = log.select("row_id", "cost_center", "month", "wbs", display_po(F.col("po")).alias("po"),
                       "exception_type", F.col("row_id").alias("source_row"), "amount", "type")
@@ -91,8 +91,9 @@ def exception_dashboard(log: DataFrame, month: str | None = None,
     counts = named.groupBy("cost_center").agg(
         *[F.count_if(hit & (F.col("exception_type") == t)).alias(f"t{i}") for i, t in enumerate(types)],
         F.count_if(hit).alias("total"))
-    pairs = ", ".join(f"'{t}', t{i}" for i, t in enumerate(types))
-    long = counts.select("cost_center", F.expr(f"stack({len(types)}, {pairs}) as (exception_type, count)"))
+    cells = F.array(*[F.struct(F.lit(t).alias("exception_type"), F.col(f"t{i}").alias("count"))
+                      for i, t in enumerate(types)])
+    long = counts.select("cost_center", F.inline(cells))
     occurring = F.broadcast(log.select("exception_type").distinct())
     cells = long.join(occurring, "exception_type", "left_semi")
     totals = counts.select("cost_center", F.lit("TOTAL").alias("exception_type"), F.col("total").alias("count"))
@@ -107,7 +108,8 @@ def order_months(log: DataFrame) -> DataFrame:
     letters map to 1-12; others and 'Unknown' sort last by text. The distinct
     month texts are few, so the ranking window is tiny.
     """
-    texts = log.select(_unknown("month").alias("month_text")).distinct()
+    month = F.when(is_blank(F.col("month")), F.lit("Unknown")).otherwise(F.col("month"))
+    texts = log.select(month.alias("month_text")).distinct()
     p = period_month(F.col("month_text"))
     names = F.array(*[F.lit(m.lower()) for m in MONTH_LABELS])
     t = F.lower(strip_ws(F.col("month_text")))

@@ -27,7 +27,7 @@ def append_expense_lines(placement: DataFrame, line_table: DataFrame, marker: in
     new = er.join(line_table.select("po"), "po", "left_anti")
     if marker is None:
         return new.select("po", "cost_center", F.lit(None).cast("int").alias("line_no")).limit(0)
-    wbs_first = new.groupBy("cost_center", "wbs").agg(F.min("first_row_id").alias("wbs_first"))
+    wbs_first = placement.groupBy("cost_center", "wbs").agg(F.min("first_row_id").alias("wbs_first"))
     ordered = new.join(wbs_first, ["cost_center", "wbs"])
     numbered = dense_number(ordered, ["cc_ord", "wbs_first", "first_row_id"], "k")
     return numbered.select("po", "cost_center", (F.lit(marker) + F.col("k")).cast("int").alias("line_no"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendweave.operators import forecast
 from spendweave.operators import ledger as lg
 from spendweave.plans import outputs
 from spendweave.plans.reconcile import Reconciliation
@@ -358,6 +359,11 @@ def forecast_audit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder).forecast_audit_totals
 
 
+def forecast_audit_totals_po(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'PO Total' row of the forecast audit for each PO in it."""
+    return forecast.forecast_audit_totals_by_po(run(spark, folder).forecast_audit)
+
+
 def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows whose raw PO has a template line."""
     return run(spark, folder).ledger_audit
@@ -446,6 +452,7 @@ def reconcile_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     rec = run(spark, folder)
     out = run_folder(spark, "reconciliation")
     outputs.write_outputs(spark, rec, out)
+    outputs.write_table(rec.exceptions_by_cost_center, f"{out}/exceptions_by_cost_center")
     outputs.write_table(rec.skipped, f"{out}/skipped_pos")
     return outputs.read_output(spark, out, "report", rec.report, REPORT_COLUMNS)
 

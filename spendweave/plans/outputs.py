@@ -13,17 +13,23 @@ OUTPUT_NAMES = ("report", "forecast_audit", "ledger_audit", "exception_rows", "e
 # Rows per output file, so one hot partition never becomes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Outputs with a row per ledger posting, and the column that their folders are named for.
+ROW_LEVEL = ("ledger_audit", "exception_detail")
+PARTITION = "for_cost_center"
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write (replacing) one output; partitioned by cost center when it has one.
 
-    Rows are sorted by the partition column inside each task, so a task writes
-    its files one at a time instead of holding one open file per cost center.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", split: bool = False) -> None:
+    """Write (replacing) one output; row-level ones are partitioned by cost center.
+
+    The partition column is a copy, so the files keep the cost center as it is,
+    '' and NULL apart. Rows of a cost center are brought together first, and a
+    large one is split, so files are neither many and small nor huge.
     """
     writer_df = df
-    parts = ["cost_center"] if "cost_center" in df.columns else []
+    parts = [PARTITION] if "cost_center" in df.columns and split else []
     if parts:
-        writer_df = df.sortWithinPartitions(*parts)
+        key = F.coalesce(F.nullif(F.col("cost_center"), F.lit("")), F.lit("none"))
+        writer_df = df.withColumn(PARTITION, key).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION)
     w = (writer_df.write.mode("overwrite").format(fmt)
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if fmt == "csv":
@@ -51,20 +57,16 @@ def write_outputs(spark: SparkSession, rec: Reconciliation, folder: str, fmt: st
     counts = []
     for name, df in output_tables(rec).items():
         path = f"{folder}/{name}"
-        write_table(df, path, fmt)
+        write_table(df, path, fmt, split=name in ROW_LEVEL)
         counts.append((name, read_output(spark, folder, name, df, fmt=fmt).count()))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
 def read_output(spark: SparkSession, folder: str, name: str, like: DataFrame,
                 columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one written output back with the schema of `like`, the DataFrame written.
-
-    Giving the schema keeps partition columns such as cost_center as text
-    instead of letting partition discovery turn '1003' into a number.
-    """
+    """Read one written output back with the columns and types of `like`, the DataFrame written."""
     reader = spark.read.format(fmt).schema(like.schema)
     if fmt == "csv":
         reader = reader.option("header", True)
     df = reader.load(f"{folder}/{name}")
-    return df.select(*[F.col(c) for c in columns]) if columns else df
+    return df.select(*[F.col(c) for c in columns or like.columns])

@@ -33,7 +33,10 @@ from spendweave.sources.tables import Inputs
 
 
 class Reconciliation:
-    """Lazy results of one run over `inputs` with `settings`."""
+    """Results of one run over `inputs` with `settings`, each built when first asked for.
+
+    Some results write shared intermediate tables when they are first read.
+    """
 
     def __init__(self, inputs: Inputs, settings: Settings = Settings()):
         self.inputs = inputs
@@ -259,7 +262,9 @@ class Reconciliation:
 
     @cached_property
     def exception_detail(self) -> DataFrame:
-        return qa.exception_detail(self.exception_log, self.inputs.ledger)
+        # Only rows on the roster can have findings; the others stay out of the join.
+        ledger = lg.map_columns(self.inputs.ledger, self.settings.roles)
+        return qa.exception_detail(self.exception_log, hi.on_roster(ledger, self.roster))
 
     @cached_property
     def exceptions_by_type(self) -> DataFrame:

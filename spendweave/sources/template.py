@@ -98,7 +98,7 @@ def values(cells: DataFrame, line_table: DataFrame, layout: TemplateLayout = Tem
 
 
 # A year-total header: 'total', white space, four digits, in any case.
-TOTAL_HEADER = r"(?i)total\s+[0-9]{4}"
+TOTAL_HEADER = r"(?iU)total[\s\x1c-\x1f]+[0-9]{4}"
 
 
 def total_column(cells: DataFrame, line_table: DataFrame,

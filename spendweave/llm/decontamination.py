@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from spendweave.llm.textblocks import IS_SPACE, LOWER, mix, text_blocks, text_bytes
 
 # Window sizes in bytes; an item uses the largest that is at most half its length.
-WINDOWS = (32, 16, 8)
-REPETITIONS, SAMPLES = 6, 14
+WINDOWS = (48, 24, 8)
+REPETITIONS, SAMPLES = 5, 20
 # Bytes of benchmark text searched for in one pass over the documents.
 PASS_BYTES = 1 << 20
 _SEEN_BITS = 20
@@ -59,17 +60,28 @@ def _plain(data: np.ndarray) -> np.ndarray:
 
 def embedded_samples(data: np.ndarray, starts: np.ndarray, window: int, repetition: int) -> np.ndarray:
     """Hash of the sampled steps of the walk over each window data[start:start + window]."""
-    steps = 2 * window
-    sampled = np.argsort(mix(np.arange(steps) + 1000 * (repetition + 1)))[:min(SAMPLES, steps // 2)]
-    moves = (mix(np.arange(256 * steps) + (repetition << 20)) >> np.uint64(63)).astype(np.int64).reshape(steps, 256)
-    data = np.concatenate([data, np.zeros(window + 1, np.uint8)])
-    at, keys, end = starts.astype(np.int64), np.zeros(len(starts), np.uint64), starts + window
-    for step in range(int(sampled.max()) + 1):
-        letters = data[at]
-        if step in sampled:
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + np.where(at < end, letters, 0).astype(np.uint64) + np.uint64(1)
-        at = np.minimum(at + moves[step][letters], end)
-    return mix(keys)
+    sampled, moves = _walk(window, repetition)
+    keys = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), 8192):
+        at, key = starts[i:i + 8192].astype(np.int64), np.uint64(0)
+        for step in range(window):
+            letters = data[at]
+            if sampled[step]:
+                key = key * np.uint64(0x9E3779B97F4A7C15) + letters
+            at += moves[step][letters]
+        keys[i:i + 8192] = mix(key)
+    return keys
+
+
+@lru_cache
+def _walk(window: int, repetition: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which steps are sampled, and whether each step moves on after each byte.
+
+    A walk takes one step for each byte of the window, so it stays inside.
+    """
+    order = np.argsort(mix(np.arange(window) + 1000 * (repetition + 1)))
+    moves = mix(np.arange(256 * window) + (repetition << 20)) >> np.uint64(63)
+    return order < min(SAMPLES, 2 * window // 3), moves.astype(np.uint8).reshape(window, 256)
 
 
 def closest(item: bytes, text: bytes) -> int:

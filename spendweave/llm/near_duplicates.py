@@ -65,16 +65,23 @@ def _class_components(texts: DataFrame, classes: DataFrame, shingle_words: int,
     """Components over the confirmed links between classes.
 
     Texts that agree on a band share a bucket. Each member is first compared
-    with the bucket's smallest one, which joins a group of copies with one
+    with the bucket's most central one, which joins a group of copies with one
     link per member instead of all pairs. What then still stands apart from
-    its bucket's smallest member is compared by rare shingles.
+    that member is compared by rare shingles.
+
+    The most central text has the most company over all its buckets. Among
+    edited copies that is the one nearest to their source, so it is alike
+    enough to nearly every text that is alike to any of them.
     """
     buckets = classes.select("doc", "n", F.posexplode("bands").alias("band", "key"))
-    heads = (buckets.groupBy("band", "key").agg(F.min(F.struct("doc", "n")).alias("head"),
-                                                F.count("*").alias("size")).where("size > 1"))
-    shared = materialize(buckets.join(heads, ["band", "key"])
+    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = materialize(buckets.join(sizes, ["band", "key"]), "buckets")
+    company = crowded.groupBy("doc").agg(F.sum("size").alias("company"))
+    heads = (crowded.join(company, "doc").groupBy("band", "key")
+             .agg(F.min(F.struct(-F.col("company"), "doc", "n")).alias("head")))
+    shared = materialize(crowded.join(heads, ["band", "key"])
                          .select("band", "key", "doc", "n", F.col("head.doc").alias("head"),
-                                 F.col("head.n").alias("head_n")), "buckets")
+                                 F.col("head.n").alias("head_n")), "bucket-heads")
     sets = materialize(texts.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
                        .mapInArrow(_set_reader(shingle_words), "doc long, shingles array<long>"),
                        "shingle-sets")

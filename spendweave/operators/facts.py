@@ -43,10 +43,10 @@ def add_measure(facts: DataFrame, placement: DataFrame, source: DataFrame, name:
     Like the ledger and forecast sides, the source is keyed by PO text alone
     and cut to placed POs first. A month the source has but the facts lack
     becomes a new row with the other measures absent (0, or NULL with
-    missing='null'); source POs that are not placed drop out.
+    missing='null'); source POs that are not placed and months outside 1-12 drop out.
     """
     placed = placement.select("po", "cost_center", "wbs")
-    extra = (source.join(placed.select("po"), "po", "left_semi")
+    extra = (source.where(F.col("month").between(1, 12)).join(placed.select("po"), "po", "left_semi")
              .groupBy("po", F.col("month").cast("int").alias("month"))
              .agg(F.sum("value").cast(MONEY).alias(name)))
     both = facts.drop("cost_center", "wbs").join(extra, ["po", "month"], "full")

@@ -123,3 +123,18 @@ def order_months(log: DataFrame) -> DataFrame:
     return with_month.select("month_text", "month",
                              F.coalesce(F.element_at(labels, F.col("month")), F.col("month_text")).alias("label"),
                              rank.cast("int").alias("rank"))
+
+
+def follow_up(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Findings of two exception logs, each new, recurring or resolved.
+
+    One row per (row_id, exception_type); both logs are grouped together, so
+    no join is needed. Values come from the current log where it has the finding.
+    """
+    values = ["cost_center", "wbs", "po", "month", "amount", "type"]
+    parts = [log.select("row_id", "exception_type", F.struct(F.lit(now).alias("now"), *values).alias("finding"))
+             for log, now in ((earlier, False), (current, True))]
+    found = (parts[0].unionByName(parts[1]).groupBy("row_id", "exception_type")
+             .agg(F.max("finding").alias("finding"), F.bool_and("finding.now").alias("only_now")))
+    status = (F.when(F.col("only_now"), "new").when(F.col("finding.now"), "recurring").otherwise("resolved"))
+    return found.select("row_id", "exception_type", status.alias("status"), *[f"finding.{c}" for c in values])

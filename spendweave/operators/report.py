@@ -134,6 +134,33 @@ def report_rows(lines: DataFrame, merged: DataFrame, placement: DataFrame, annua
                     *METRICS, "total"))
 
 
+def with_measures(report: DataFrame, facts: DataFrame, names: list[str]) -> DataFrame:
+    """Report rows with the facts' further measures and variance (actual - forecast).
+
+    They are NULL where a line's PO has no facts for the month: the template
+    holds no cells for them that could be kept.
+    """
+    variance = (F.col("actual") - F.col("forecast")).cast(MONEY).alias("variance")
+    extra = facts.select("po", "month", *names, variance)
+    before = [c for c in report.columns if c != "total"]
+    return report.join(extra, ["po", "month"], "left").select(*before, *names, "variance", "total")
+
+
+def restated_cells(filled: DataFrame, computed: DataFrame) -> DataFrame:
+    """Filled cells whose number or text differs from the computed value.
+
+    reported is NULL for a text, and then so is difference. origin tells a cell
+    of the original template from one that the earlier run wrote.
+    """
+    new = computed.select("po", "month", "metric", F.col("value").alias("current"))
+    return (filled.join(new, ["po", "month", "metric"])
+            .where(~F.col("value").eqNullSafe(F.col("current")))
+            .select("po", "month", "metric", F.col("value").alias("reported"),
+                    F.col("current").cast(MONEY).alias("current"),
+                    (F.col("current") - F.col("value")).cast(MONEY).alias("difference"),
+                    F.when(F.col("source") == "written", "first run").otherwise("template").alias("origin")))
+
+
 def match_lines(rows: DataFrame, lines: DataFrame, lines_fit_sheet: bool, settings: Settings,
                 spread_by: tuple[str, ...]) -> DataFrame:
     """Rows whose po has a report line (exact text).

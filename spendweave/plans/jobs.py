@@ -7,22 +7,27 @@ persist results write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendweave.functions.parse import to_decimal
 from spendweave.operators import forecast
 from spendweave.operators import ledger as lg
+from spendweave.operators import quality
 from spendweave.plans import outputs
-from spendweave.plans.reconcile import Reconciliation
+from spendweave.plans.reconcile import Reconciliation, Rerun
 from spendweave.plans.storage import run_folder
 from spendweave.settings import Settings
 from spendweave.sources import sheets
-from spendweave.sources.tables import read_inputs
+from spendweave.sources.tables import Inputs, read_inputs, read_table
 
 LEDGER_MONTHLY_COLUMNS = ["po", "month", "actual", "accrual", "reversal", "reclass"]
 FACT_COLUMNS = ["cost_center", "wbs", "po", "month", "reversal", "forecast", "accrual", "actual"]
 REPORT_COLUMNS = ["line_no", "po", "cost_center", "wbs", "month", "reversal", "forecast", "accrual",
                   "actual", "total"]
+FINDING_COLUMNS = ["row_id", "exception_type", "cost_center", "wbs", "po", "month", "amount", "type"]
 
 
 def run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Reconciliation:
@@ -387,8 +392,7 @@ def audit_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_po(spark: SparkSession, folder: str) -> DataFrame:
     """Exception POs as displayed, ER prefixes cut out."""
-    from spendweave.operators.quality import display_pos
-    return display_pos(run(spark, folder).exception_log)
+    return quality.display_pos(run(spark, folder).exception_log)
 
 
 def exception_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,6 +477,53 @@ def custom_rules(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder, rules).exception_log.drop("cc_ord")
 
 
+def budget_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with each line's planned budget and its variance from the forecast."""
+    budget = read_table(spark, folder, "budget").select("po", "month", to_decimal(F.col("value")).alias("value"))
+    rec = run(spark, folder, Settings(measures=(("budget", budget),)))
+    out = run_folder(spark, "budget-report")
+    outputs.write_table(rec.report, f"{out}/report")
+    return outputs.read_output(spark, out, "report", rec.report)
+
+
+def user_rule_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Exceptions of a run that also reports negative actuals and actuals without an invoice date."""
+    actual = F.col("type") == "Actual"
+    rules = Settings(exception_rules=((actual & (F.col("amount_value") < 0), "INVALID_AMOUNT"),
+                                      (actual & F.col("invoice_date").isNull(), "MISSING_INVOICE_DATE")))
+    rec = run(spark, folder, rules)
+    out = run_folder(spark, "user-rules")
+    outputs.write_table(rec.exception_detail, f"{out}/exception_detail", split=True)
+    outputs.write_table(rec.exceptions_by_type, f"{out}/exceptions_by_type")
+    outputs.write_table(rec.exceptions_by_cost_center, f"{out}/exceptions_by_cost_center")
+    return rec.exception_log.select(*FINDING_COLUMNS)
+
+
+def _before(inputs: Inputs, moment: str) -> Inputs:
+    """The inputs as they were when only ledger rows loaded before `moment` existed."""
+    return replace(inputs, ledger=inputs.ledger.where(F.col("loaded_at") < F.lit(moment).cast("timestamp")))
+
+
+def exception_followup(spark: SparkSession, folder: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Which exceptions are new, recurring or resolved since a moment; counts are written beside them."""
+    inputs = read_inputs(spark, folder)
+    found = quality.follow_up(Reconciliation(_before(inputs, since)).exception_log,
+                              Reconciliation(inputs).exception_log)
+    out = run_folder(spark, "followup")
+    outputs.write_table(found, f"{out}/findings")
+    written = outputs.read_output(spark, out, "findings", found)
+    outputs.write_table(written.groupBy("exception_type", "status").count(), f"{out}/counts")
+    return written
+
+
+def report_restatement(spark: SparkSession, folder: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Cells of the report as filled before a moment that no longer match the figures of all rows."""
+    inputs = read_inputs(spark, folder)
+    again = Rerun(inputs, Reconciliation(_before(inputs, since)))
+    outputs.write_table(again.report, f"{run_folder(spark, 'restatement')}/report")
+    return again.restated
+
+
 # ---- cell tables ----------------------------------------------------------
 
 def sheet_catalog(spark: SparkSession, folder: str) -> DataFrame:

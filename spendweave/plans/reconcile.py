@@ -194,8 +194,11 @@ class Reconciliation:
     # ---- facts and report ----------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return materialize(facts_ops.monthly_facts(self.placement, self.ledger_monthly,
-                                                   self.forecast_monthly, self.settings), "facts")
+        facts = facts_ops.monthly_facts(self.placement, self.ledger_monthly, self.forecast_monthly,
+                                        self.settings)
+        for name, source in self.settings.measures:
+            facts = facts_ops.add_measure(facts, self.placement, source, name, self.settings.missing)
+        return materialize(facts, "facts")
 
     @cached_property
     def appended_lines(self) -> DataFrame:
@@ -234,8 +237,11 @@ class Reconciliation:
 
     @cached_property
     def report(self) -> DataFrame:
-        return rp.report_rows(self.lines, self.merged, self.placement, self.annual_total,
-                              self.template_totals)
+        """Report rows; further measures bring their own columns and the variance with them."""
+        report = rp.report_rows(self.lines, self.merged, self.placement, self.annual_total,
+                                self.template_totals)
+        names = [name for name, _ in self.settings.measures]
+        return rp.with_measures(report, self.facts, names) if names else report
 
     @cached_property
     def nested_hierarchy(self) -> DataFrame:
@@ -291,3 +297,39 @@ class Reconciliation:
         lg.check_headers(self.inputs.ledger.columns, self.settings.roles)
         self.require_forecasts()
         _ = self.marker
+
+
+class Rerun(Reconciliation):
+    """A run whose template is the filled report of an earlier run."""
+
+    def __init__(self, inputs: Inputs, earlier: Reconciliation, settings: Settings = Settings()):
+        super().__init__(inputs, settings)
+        self.earlier = earlier
+
+    @cached_property
+    def marker(self) -> int:
+        return self.earlier.marker + self.earlier.appended_lines.count()
+
+    @cached_property
+    def template_lines(self) -> DataFrame:
+        return self.earlier.lines
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        """The earlier run's cells, with where each came from."""
+        return materialize(self.earlier.merged, "filled_report")
+
+    @cached_property
+    def template_values(self) -> DataFrame:
+        return self.filled.drop("source")
+
+    @cached_property
+    def template_totals(self) -> DataFrame:
+        totals = self.earlier.report.where("month = 1")
+        return materialize(totals.select("po", "line_no", F.col("total").alias("existing_total")),
+                           "filled_totals")
+
+    @cached_property
+    def restated(self) -> DataFrame:
+        """Filled cells that differ from this run's figures."""
+        return rp.restated_cells(self.filled, rp.computed_cells(self.facts, self.matched))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 # The four ledger types that carry amounts, in report order.
 AMOUNT_TYPES = ("Actual", "Accrual", "Reversal", "Reclass")
@@ -88,6 +88,8 @@ class Settings:
         built-in classification; conditions see the raw ledger columns.
     exception_rules: ordered (condition, exception type) pairs tried after the
         missing-key checks; a matching row is logged and placed nowhere.
+    measures: further (name, source) pairs for the facts and the report, such as a
+        budget; a source has columns po, month and value.
     hot_key_rows: a join key with more rows than this is treated as hot and
         joined through a broadcast of the (few) hot keys instead of a shuffle.
     """
@@ -104,6 +106,7 @@ class Settings:
     forecast_total_suffix: str = "- FTotal"
     classification_rules: tuple[tuple[Column, str], ...] = ()
     exception_rules: tuple[tuple[Column, str], ...] = ()
+    measures: tuple[tuple[str, DataFrame], ...] = ()
     hot_key_rows: int = 1_000_000
 
     def __post_init__(self) -> None:

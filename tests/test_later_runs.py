@@ -4,11 +4,14 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendweave.operators.quality import follow_up
+from spendweave.plans import jobs
 from spendweave.plans.reconcile import Reconciliation, Rerun
 from spendweave.settings import Settings
 from spendweave.sources.tables import Inputs
+from tests.builders import ledger_rows
 from tests.test_reconcile_small import P1, small_forecasts, small_ledger, small_template
 
 
@@ -58,3 +61,18 @@ def test_follow_up(spark):
         (1, "MISSING_WBS", "recurring", "a"), (2, "DUPLICATE_PO", "resolved", "b"),
         (2, "DUPLICATE_WBS", "new", "b"), (3, "MISSING_WBS", "new", None)}
     assert follow_up(log(), log()).collect() == []
+
+
+def test_user_rules_take_rows_out_of_later_checks(spark, inputs, tmp_path):
+    base = {"voucher": "5001", "cost_center": "1003", "wbs": "W1", "po": P1, "period": "3"}
+    ledger = ledger_rows(spark, [{**base, "amount": "-1"}, {**base, "amount": "tbd"}, {**base, "amount": "2"},
+                                 {**base, "amount": "-3", "po": None}, {**base, "amount": "4", "cost_center": "1001"}])
+    dated = ledger.withColumn("invoice_date", F.when(F.col("row_id") != 2, F.lit("2026-03-01").cast("timestamp")))
+    for name, table in (("ledger_postings", dated), ("template_cells", inputs.template_cells),
+                        ("forecast_cells", inputs.forecast_cells),
+                        ("po_watchlist", spark.createDataFrame([], "list_name string, po string"))):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.user_rule_exceptions(spark, str(tmp_path))
+    assert sorted((r.row_id, r.exception_type) for r in found.collect()) == [
+        (0, "INVALID_AMOUNT"), (1, "DUPLICATE_WBS"), (2, "MISSING_INVOICE_DATE"), (3, "MISSING_PO"),
+        (4, "DUPLICATE_WBS")]

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from spendweave.llm.decontamination import closest, find_passages
 
 pick = random.Random(6)
@@ -46,6 +48,16 @@ def test_finds_leaks_only(spark, documents):
     assert len(pairs) >= 0.95 * len(wanted) and len(found) == len(pairs)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_finds_what_a_full_comparison_finds(spark, documents, share):
+    """Every item stands in one text with as many edits; each text is compared with each item."""
+    items = [(i, prose(40)[:random.Random(i).randrange(20, 220)]) for i in range(80)]
+    texts = [(i, prose(9) + " " + edited(item, share) + " " + prose(9)) for i, item in items]
+    right = {(d, i) for d, text in texts for i, item in items if closest(item.encode(), text.encode()) <= 0.2 * len(item)}
+    found = {(r.doc_id, r.item_id) for r in find_passages(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(right) >= 75 and found <= right and len(found) >= 0.95 * len(right)
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(documents([(1, "a" * 90)]), none).collect() == []

@@ -43,7 +43,10 @@ class WordTable:
 
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray,
                hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words data[start:end], in order, and how many each word has."""
+        """All ids of the words data[start:end], in order, and how many each word has.
+
+        `hashes` are those of exactly these bytes, as all users of the table share its words.
+        """
         codes, distinct = pd.factorize(hashes)
         if len(self.hashes) > self.most:
             self._clear()

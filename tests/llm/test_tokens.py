@@ -4,10 +4,11 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from spendweave.llm import bpe, token_files
+from spendweave.llm import bpe, language_model, token_files
 from spendweave.llm.wordids import tokenizer_file
 
 # Made-up texts: white space inside and outside ASCII, special tokens, accents, marks, digits.
@@ -32,6 +33,16 @@ def test_byte_level_round_trip(documents):
         assert found[i].decoded_sha256 == sha256(texts[i].encode()).hexdigest()
 
 
+def test_encoding_after_the_language_model():
+    """Both keep their words in one table of the worker, the language model with a space before each."""
+    path, text = tokenizer_file("byte_bpe_50k.json"), "walnuts 77 walnuts"
+    texts = pa.array([text, "77"], pa.large_string())
+    language_model._tokens(texts, path, 50256)
+    ids, counts = bpe.encoded(texts, path)
+    own = Tokenizer.from_file(path)
+    assert ids.tolist() == own.encode(text).ids + own.encode("77").ids and counts.sum() == len(ids)
+
+
 def test_token_files(spark, documents, tmp_path):
     path, folder = tokenizer_file("word_bpe_49k.json"), str(tmp_path / "ids")
     own = Tokenizer.from_file(path)

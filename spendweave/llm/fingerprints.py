@@ -24,17 +24,17 @@ ANCHOR, INNER = 24, 6
 
 
 def fingerprint(text: str) -> str:
-    """The anchors of a text; one for a whole text shorter than ANCHOR bytes, none for ''."""
+    """The anchors of a text; the whole text is the only one where no run is an anchor, and '' has none."""
     data = np.frombuffer(text.encode(), np.uint8)
-    if len(data) <= ANCHOR:
-        places = np.zeros(min(len(data), 1), np.int64)
-        hashes = run_hashes(mix(data), max(len(data), 1))[:1]
-    else:
-        values = mix(data)
+    values, places = mix(data), np.zeros(0, np.int64)
+    if len(data) > ANCHOR:
         inner, n = run_hashes(values, INNER), len(data) - ANCHOR + 1
         least = run_least(inner, ANCHOR - INNER + 1)[:n]
         places = np.flatnonzero((least == inner[:n]) | (least == inner[ANCHOR - INNER:][:n]))
         hashes = run_hashes(values, ANCHOR)[places]
+    if not len(places):
+        places = np.zeros(min(len(data), 1), np.int64)
+        hashes = run_hashes(values, max(len(data), 1))[:1]
     gaps = np.diff(places, prepend=0).astype(np.uint64)
     codes = (gaps << np.uint64(18)) | (hashes & np.uint64(0x3FFFF))
     return b64encode(codes.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()).decode()

@@ -18,6 +18,12 @@ def test_likeness():
     assert likeness(fingerprint(""), fingerprint("")) == 1 and likeness(fingerprint(""), fingerprint("a")) == 0
 
 
+def test_different_short_texts_are_unlike():
+    texts = {prose(n) for n in range(1, 60) for _ in range(20)}
+    marks = {fingerprint(t) for t in texts}
+    assert "" not in marks and len(marks) >= len(texts) - 5
+
+
 def test_anchors_are_close_and_free_of_context():
     for text in (prose(3000), "a" * 500, "ab" * 300):
         places, _ = anchors(fingerprint(text))

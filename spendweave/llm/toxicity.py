@@ -1,8 +1,7 @@
 """Toxicity by compression: which of two zstandard dictionaries codes a text's windows shorter?
 
-Texts are first written in an alphabet of word beginnings: each word of at
-least four bytes becomes eight bytes that stand for its first four, in lower
-case. A window of such words is then compressed twice, with a dictionary drawn
+Texts are first written in an alphabet of word beginnings: each word becomes
+eight bytes that stand for its first LETTERS characters, in lower case. A window of such words is then compressed twice, with a dictionary drawn
 from toxic text and with one drawn from ordinary text. Inflected forms share
 their beginning, and a chance match of a few letters saves nothing.
 """
@@ -15,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendweave.llm.textblocks import LOWER, mix, split_words, text_blocks, text_bytes
+from spendweave.llm.textblocks import hash_spans, split_words, text_blocks, text_bytes
 
-WINDOW_WORDS = 8
+WINDOW_WORDS, LETTERS = 8, 4
 # Bytes that a window must save, and the number of saved bytes told apart in a text.
 LEAST_GAIN, STEPS = 3, 40
+# Chance matches add up in texts of more words than this: their saved bytes count for less.
+USUAL_WORDS = 100
 COMMON = 300
 # How many times as often a word beginning stands in toxic texts as in ordinary ones to count as typical.
 TYPICAL = 6
@@ -39,13 +41,13 @@ class ToxicityModel:
 
 
 def beginnings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words with four or more bytes, and each text's first one."""
-    data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    """Codes of all words, and each text's first one."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
     words = split_words(data, offsets)
-    start = words.start[words.end - words.start >= 4]
-    letters = sum(data[start + k].astype(np.uint64) << np.uint64(8 * k) for k in range(4)) if len(start) else start
-    return mix(letters), np.searchsorted(start, offsets)
+    # Bytes that begin a character, and the end of the data for words that stand last.
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), [len(data)] * LETTERS)
+    after = letters[np.searchsorted(letters, words.start) + LETTERS]
+    return hash_spans(data, words.start, np.minimum(words.end, after)), words.first
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -59,7 +61,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def saved_bytes(texts: pa.Array, toxic: zstandard.ZstdCompressor,
                 ordinary: zstandard.ZstdCompressor) -> np.ndarray:
-    """Per text, the bytes that the toxic dictionary saves over the windows where it saves enough."""
+    """Per text, the bytes that the toxic dictionary saves over the windows where it saves enough.
+
+    In long texts they are divided by the square root of the length, as chance matches vary by that.
+    """
     codes, first = beginnings(texts)
     step, total = 8 * WINDOW_WORDS, np.zeros(len(texts), np.int64)
     whole = codes.tobytes()
@@ -69,7 +74,8 @@ def saved_bytes(texts: pa.Array, toxic: zstandard.ZstdCompressor,
             gain = len(ordinary.compress(window)) - len(toxic.compress(window))
             if gain >= LEAST_GAIN:
                 total[i] += gain
-    return total
+    longer = np.maximum(1, np.diff(first) / USUAL_WORDS)
+    return np.round(total / np.sqrt(longer)).astype(np.int64)
 
 
 def train(examples: DataFrame, per_class: int = 4000) -> ToxicityModel:

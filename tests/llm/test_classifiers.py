@@ -33,6 +33,13 @@ def test_toxicity(labelled):
     assert chosen[1] > 0.65 and chosen[0] < 0.01
 
 
+def test_toxicity_of_words_with_accents(labelled):
+    known, held = labelled
+    french = held.where("lang = 'fr'")
+    chosen = rates(toxicity.score(french, toxicity.train(known)), french, "toxic", F.col("score") >= 0.3)
+    assert chosen[1] > 0.8 and chosen[0] < 0.05
+
+
 def test_odd_tables(spark, documents):
     rows = documents([(None, None), (1, ""), (1, "a b c"), (2, "x" * 50_000)]).withColumnRenamed("lang", "p")
     none = spark.createDataFrame([], "doc_id long, text string, quality int, toxic int")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendweave.llm import (bpe, decontamination, fingerprints, language_model, near_duplicates as near, personal_data, quality,
-                            repeats, token_files, toxicity)
+from spendweave.llm import (bpe, collocations, decontamination, fingerprints, language_model, lines, near_duplicates as near,
+                            personal_data, quality, repeats, token_files, toxicity, whitening)
 from spendweave.llm.wordids import tokenizer_file
 from spendweave.plans.storage import run_folder
 from spendweave.sources.tables import read_table
@@ -75,3 +75,22 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every text; a fifth of the documents is held out from learning."""
     docs = read_table(spark, sf_dir, "documents")
     return language_model.score_texts(docs, _bucket("doc_id", 5) == 1, tokenizer_file("byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components of the distinct ones, scaled to variance 1."""
+    rows = whitening.whole_vectors(read_table(spark, sf_dir, "embeddings"))
+    fitted = whitening.fit(rows)
+    return (whitening.whiten(rows, fitted).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+            .withColumn("identity_error", F.lit(fitted.identity_error)))
+
+
+def without_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every text without lines of 40 characters that five documents share."""
+    kept = lines.drop_common_lines(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))

@@ -74,9 +74,9 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of every text; equal words have equal 64-bit hashes."""
-    inside = ~IS_SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> Words:
+    """Words of every text; equal words have equal 64-bit hashes. `between` marks the byte values around words."""
+    inside = ~between[data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False

@@ -52,6 +52,18 @@ def read_forecast_sheets(cells: DataFrame, settings: Settings = Settings()) -> D
                     F.col("s.sheet_ord").alias("sheet_ord"), F.col("s.sheet_name").alias("sheet_name")))
 
 
+def skipped_files(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """(file_ord, file_name, reason) of every file that can't be used.
+
+    reason is 'unreadable' for a file that could not be decoded, else 'no valid sheet'.
+    """
+    unread = (cells.where(F.col("error").isNotNull()) if "error" in cells.columns else cells.limit(0)).select("file_ord")
+    skipped = sheets.where(~F.col("loaded")).select("file_ord", "file_name")
+    why = F.when(F.col("unread"), "unreadable").otherwise("no valid sheet")
+    return (skipped.join(unread.distinct().withColumn("unread", F.lit(True)), "file_ord", "left")
+            .select("file_ord", "file_name", why.alias("reason")))
+
+
 def loaded_sheets(sheets: DataFrame) -> DataFrame:
     """The (file_ord, sheet_ord) pairs to read; one per loaded file."""
     return sheets.where("loaded").select("file_ord", "sheet_ord")
@@ -94,12 +106,16 @@ def _column_roles(cells: DataFrame, sheets: DataFrame, months: DataFrame,
     """Per loaded file and column: its header, winning month (if any) and PO flag.
 
     Of columns with the same header the first counts; later ones are renamed
-    'header.1', 'header.2' and so on, and carried as other cells.
+    'header.1', 'header.2' and so on, past names that the sheet has itself, and
+    carried as other cells.
     """
     h = headers(loaded_cells(cells, sheets)).drop("sheet_ord")
     again = F.dense_rank().over(Window.partitionBy("file_ord", "header").orderBy("col_no")) - 1
-    h = h.withColumn("header", F.when(F.col("header").isNotNull() & (again > 0),
-                                      F.concat("header", F.lit("."), again.cast("string"))).otherwise(F.col("header")))
+    h = h.withColumns({"again": again, "names": F.collect_set("header").over(Window.partitionBy("file_ord"))})
+    numbered = F.transform(F.sequence(F.lit(1), F.col("again") + F.size("names")),
+                           lambda i: F.concat("header", F.lit("."), i.cast("string")))
+    free = F.get(F.array_except(numbered, F.col("names")), F.col("again") - 1)
+    h = h.withColumn("header", F.when(F.col("again") > 0, free).otherwise(F.col("header"))).drop("again", "names")
     po_col = (h.where(F.col("header") == settings.forecast_po_header)
               .groupBy("file_ord").agg(F.min("col_no").alias("po_col")))
     winners = months.where("wins").select("header", "month")
@@ -206,12 +222,18 @@ def forecast_coverage(watchlist: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def forecast_audit(numbered: DataFrame, line_table: DataFrame, settings: Settings = Settings(),
                    lines_fit_sheet: bool = False) -> DataFrame:
-    """Kept forecast rows whose canonical PO has a template line, months 0 when absent."""
+    """Kept forecast rows whose canonical PO has a template line, months 0 when absent.
+
+    The configured columns lead. One that is no column of the audit is the source sheets'
+    column with that header, as text, NULL where a file lacks it.
+    """
     from spendweave.operators.report import match_lines
     rows = match_lines(numbered, line_table, lines_fit_sheet, settings, ("source_row",))
-    return rows.select("source_row", "po",
-                       *[F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in MONTH_COLUMNS],
-                       "file_ord", "row_no", "po_raw", "extra")
+    own = {"source_row": F.col("source_row"), "po": F.col("po")}
+    own |= {m: F.coalesce(F.col(m), F.lit(0)).cast(MONEY) for m in MONTH_COLUMNS}
+    own |= {c: F.col(c) for c in ("file_ord", "row_no", "po_raw", "extra")}
+    lead = {c: own.get(c, F.element_at("extra", c)) for c in settings.forecast_audit_columns}
+    return rows.select(*[value.alias(c) for c, value in (lead | own).items()])
 
 
 def forecast_audit_totals(audit: DataFrame, po: str | None = None) -> DataFrame:

@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from spendweave.functions.keys import ER_ONLY
 from spendweave.functions.parse import MONEY
 from spendweave.operators.joins import skew_join
+from spendweave.operators.ledger import classify, map_columns
 from spendweave.operators.numbering import dense_number
 from spendweave.settings import METRICS, MONTH_LABELS, Settings
 
-# Carried ledger columns that lead the ledger audit extract, in order.
-LEDGER_AUDIT_COLUMNS = ("po", "accounting_period", "voucher", "vendor_name", "wbs", "invoice_date",
-                        "posting_date", "gl_line_desc", "description", "sign_amount", "amount",
-                        "period", "ap01", "ap02", "ap03", "type")
-
 
 def append_expense_lines(placement: DataFrame, line_table: DataFrame, marker: int | None) -> DataFrame:
     """New lines for placed ER POs (WBS 'ER', PO 'ER' + digits) that the template lacks.
@@ -177,16 +173,19 @@ def match_lines(rows: DataFrame, lines: DataFrame, lines_fit_sheet: bool, settin
                      spread_by=spread_by)
 
 
-def ledger_audit(prepared: DataFrame, lines: DataFrame, settings: Settings = Settings(),
+def ledger_audit(ledger: DataFrame, lines: DataFrame, settings: Settings = Settings(),
                  lines_fit_sheet: bool = False) -> DataFrame:
     """Ledger rows of any type or scope whose raw PO equals a line's PO exactly.
 
-    Configured columns lead, the rest follow unchanged.
+    Every column of the ledger table comes unchanged, under its own name, plus type.
+    The configured columns lead, the rest follow in the table's order.
     """
-    derived = {"amount_value", "period_value", "month", "reporting_month", "er", "rekeyed",
-               "po_key", "wbs_key", "po_clean", "wbs_clean", "cost_center_clean",
-               "gl_line_desc_clean", "gl_trans_desc_clean", "description_clean", "cc_ord"}
-    rows = match_lines(prepared, lines, lines_fit_sheet, settings, ("row_id",))
-    lead = [c for c in LEDGER_AUDIT_COLUMNS if c in rows.columns]
-    rest = [c for c in rows.columns if c not in lead and c not in derived]
-    return rows.select(*lead, *rest)
+    own = [c for c in ledger.columns if c != "type"]
+    # The posting travels whole beside the renamed columns that its type is told by.
+    mapped = map_columns(ledger.withColumn("_posting", F.struct(*[F.col(f"`{c}`") for c in own])), settings.roles)
+    typed = mapped.select("po", "_posting", classify(mapped, settings).alias("type"),
+                          F.xxhash64("_posting").alias("_spread"))
+    rows = match_lines(typed, lines, lines_fit_sheet, settings, ("_spread",))
+    lead = [c for c in dict.fromkeys(settings.ledger_audit_columns) if c in own or c == "type"]
+    rest = [c for c in [*own, "type"] if c not in lead]
+    return rows.select(*[F.col("type") if c == "type" else F.col("_posting")[c].alias(c) for c in lead + rest])

@@ -7,7 +7,9 @@ persist results write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from spendweave.operators import ledger as lg
 from spendweave.operators import quality
 from spendweave.plans import outputs
 from spendweave.plans.reconcile import Reconciliation, Rerun
-from spendweave.plans.storage import run_folder
+from spendweave.plans.storage import intermediates, run_folder, shared_folder
 from spendweave.settings import Settings
 from spendweave.sources import sheets
 from spendweave.sources.tables import Inputs, read_inputs, read_table
+from spendweave.sources.workbook_inputs import read_workbook_inputs
 
 LEDGER_MONTHLY_COLUMNS = ["po", "month", "actual", "accrual", "reversal", "reclass"]
 FACT_COLUMNS = ["cost_center", "wbs", "po", "month", "reversal", "forecast", "accrual", "actual"]
@@ -451,20 +454,41 @@ def exception_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole job ------------------------------------------------------------
 
+def _current_outputs(spark: SparkSession, folder: str) -> str:
+    """Where the outputs for an input folder stay, under the shared folder: the same for every run."""
+    return f"{shared_folder(spark)}/outputs-of-{md5(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _write_report(spark: SparkSession, rec: Reconciliation, out: str) -> DataFrame:
+    """Write all outputs of a run as the current ones of `out`; return the report read back."""
+    outputs.write_outputs(spark, rec, out, further={
+        "exceptions_by_cost_center": rec.exceptions_by_cost_center, "skipped_pos": rec.skipped,
+        "skipped_forecasts": rec.skipped_forecasts})
+    return outputs.read_output(spark, outputs.current_run(spark, out), "report", rec.report, REPORT_COLUMNS)
+
+
 def reconcile_spend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole run: validate, write the six outputs, return the report read back."""
-    rec = run(spark, folder)
-    out = run_folder(spark, "reconciliation")
-    outputs.write_outputs(spark, rec, out)
-    outputs.write_table(rec.exceptions_by_cost_center, f"{out}/exceptions_by_cost_center")
-    outputs.write_table(rec.skipped, f"{out}/skipped_pos")
-    return outputs.read_output(spark, out, "report", rec.report, REPORT_COLUMNS)
+    """The whole run: validate, write the outputs, return the report read back."""
+    with intermediates(spark):
+        return _write_report(spark, run(spark, folder), run_folder(spark, "reconciliation"))
+
+
+def reconcile_workbooks(spark: SparkSession, ledger: Sequence[str], forecasts: Sequence[str], template: str,
+                        out: str | None = None, settings: Settings = Settings()) -> DataFrame:
+    """The whole run from .xlsx files: ledger extracts, ordered forecasts and the template.
+
+    Outputs become the current ones of the folder `out`, by default a new one under the shared
+    folder. They include skipped_forecasts, the forecast files that could not be used.
+    """
+    with intermediates(spark):
+        rec = Reconciliation(read_workbook_inputs(spark, ledger, forecasts, template, settings), settings)
+        return _write_report(spark, rec, out or run_folder(spark, "reconciliation"))
 
 
 def write_reconciliation_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the six outputs of a run and report their row counts read back."""
-    rec = run(spark, folder)
-    return outputs.write_outputs(spark, rec, run_folder(spark, "outputs"))
+    """Write the six outputs of a run, replacing those of the run before; report their row counts read back."""
+    with intermediates(spark):
+        return outputs.write_outputs(spark, run(spark, folder), _current_outputs(spark, folder))
 
 
 def custom_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,16 @@
-"""Persisting a run: the six result tables, replaced on every run."""
+"""Persisting a run: the six result tables, replaced as a whole by the next run.
+
+A folder of outputs holds one folder per run and a manifest, a small table with one
+row per finished run. A run's row is added last, as one new file, so readers see
+the run before or the new one and never parts of both. Earlier runs stay until the
+store's own rules expire them.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +22,12 @@ OUTPUT_NAMES = ("report", "forecast_audit", "ledger_audit", "exception_rows", "e
 # Rows per output file, so one hot partition never becomes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Outputs with a row per ledger posting, and the column that their folders are named for.
-ROW_LEVEL = ("ledger_audit", "exception_detail")
+# The column that the folders of outputs with a cost center are named for.
 PARTITION = "for_cost_center"
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", split: bool = False) -> None:
-    """Write (replacing) one output; row-level ones are partitioned by cost center.
+    """Write (replacing) one output; with split, one that has a cost center is partitioned by it.
 
     The partition column is a copy, so the files keep the cost center as it is,
     '' and NULL apart. Rows of a cost center are brought together first, and a
@@ -51,17 +59,44 @@ def output_tables(rec: Reconciliation) -> dict[str, DataFrame]:
     }
 
 
-def write_outputs(spark: SparkSession, rec: Reconciliation, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Write the six outputs under `folder` and report each one's row count read back from storage."""
+def write_outputs(spark: SparkSession, rec: Reconciliation, folder: str, fmt: str = "parquet",
+                  further: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the six outputs as the current ones of `folder`; report each one's row count read back.
+
+    `further` tables are written beside them, but not counted.
+    """
     rec.validate()
-    counts = []
-    for name, df in output_tables(rec).items():
-        path = f"{folder}/{name}"
-        write_table(df, path, fmt, split=name in ROW_LEVEL)
-        counts.append((name, read_output(spark, folder, name, df, fmt=fmt).count()))
+    version, tables = f"{folder}/run-{uuid.uuid4().hex[:12]}", output_tables(rec)
+    for name, df in (tables | (further or {})).items():
+        write_table(df, f"{version}/{name}", fmt, split=True)
+    manifest = f"{folder}/manifest"
+    earlier = _manifest(spark, folder).agg({"run": "max"}).first()[0]
+    (spark.createDataFrame([((earlier or 0) + 1, version)], MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(manifest))
+    counts = [(name, read_output(spark, version, name, df, fmt=fmt).count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+MANIFEST_SCHEMA = "run bigint, path string"
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def current_run(spark: SparkSession, folder: str) -> str:
+    """The folder with the tables of the last finished run that wrote to `folder`."""
+    last = _manifest(spark, folder).orderBy("run", "path", ascending=False).first()
+    if last is None:
+        raise FileNotFoundError(f"no finished run in {folder}")
+    return last["path"]
+
+
 def read_output(spark: SparkSession, folder: str, name: str, like: DataFrame,
                 columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read one written output back with the columns and types of `like`, the DataFrame written."""

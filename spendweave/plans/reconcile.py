@@ -188,6 +188,11 @@ class Reconciliation:
     def forecast_duplicates(self) -> DataFrame:
         return fc.forecast_duplicates(self.forecast_rows)
 
+    @cached_property
+    def skipped_forecasts(self) -> DataFrame:
+        """Forecast files that this run can't use, with the reason."""
+        return fc.skipped_files(self.inputs.forecast_cells, self.forecast_sheets)
+
     def require_forecasts(self) -> None:
         fc.require_loaded(self.forecast_sheets)
 
@@ -259,7 +264,7 @@ class Reconciliation:
 
     @cached_property
     def ledger_audit(self) -> DataFrame:
-        return rp.ledger_audit(self.prepared, self.lines, self.settings, self.lines_fit_sheet)
+        return rp.ledger_audit(self.inputs.ledger, self.lines, self.settings, self.lines_fit_sheet)
 
     # ---- exception outputs ---------------------------------------------
     @cached_property

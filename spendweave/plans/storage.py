@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders written inside the innermost intermediates() block, while there is one.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
@@ -40,5 +46,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     rescanning the wide ledger), and a lost executor costs only a re-read.
     """
     path = run_folder(df.sparkSession, name)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that materialize() wrote in it, also after a failure.
+
+    What the block leaves behind must be written by then: results that still
+    read an intermediate table can't be used after it.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in written:
+            at = jvm.org.apache.hadoop.fs.Path(path)
+            at.getFileSystem(conf).delete(at, True)

@@ -47,6 +47,9 @@ class LedgerRoles:
     sheet_required: tuple[str, ...] = ("po", "period", "sign_amount")
     totals_required: tuple[str, ...] = ("amount", "cost_center", "wbs")
 
+    # Headers whose cells are dates; they are read from workbooks as timestamps.
+    dates: tuple[str, ...] = ("invoice_date", "posting_date", "loaded_at")
+
     def roles(self) -> tuple[str, ...]:
         return ("po", "period", "voucher", "doc_text", "sign_amount", "amount",
                 "cost_center", "wbs", "gl_line_desc", "gl_trans_desc", "description")
@@ -73,6 +76,12 @@ class TemplateLayout:
     total_search_depth: int = 9
 
 
+# Ledger columns that lead the ledger audit unless a run names others.
+LEDGER_AUDIT_COLUMNS = ("po", "accounting_period", "voucher", "vendor_name", "wbs", "invoice_date",
+                        "posting_date", "gl_line_desc", "description", "sign_amount", "amount",
+                        "period", "ap01", "ap02", "ap03", "type")
+
+
 @dataclass(frozen=True, eq=False)
 class Settings:
     """Switches of one reconciliation run.
@@ -90,6 +99,10 @@ class Settings:
         missing-key checks; a matching row is logged and placed nowhere.
     measures: further (name, source) pairs for the facts and the report, such as a
         budget; a source has columns po, month and value.
+    ledger_audit_columns: ledger columns, or 'type', that lead the ledger audit, in
+        order; names that the ledger lacks are left out.
+    forecast_audit_columns: columns that lead the forecast audit: its own, such as
+        'po' or 'jan', or headers of the forecast sheets.
     hot_key_rows: a join key with more rows than this is treated as hot and
         joined through a broadcast of the (few) hot keys instead of a shuffle.
     """
@@ -107,6 +120,8 @@ class Settings:
     classification_rules: tuple[tuple[Column, str], ...] = ()
     exception_rules: tuple[tuple[Column, str], ...] = ()
     measures: tuple[tuple[str, DataFrame], ...] = ()
+    ledger_audit_columns: tuple[str, ...] = LEDGER_AUDIT_COLUMNS
+    forecast_audit_columns: tuple[str, ...] = ()
     hot_key_rows: int = 1_000_000
 
     def __post_init__(self) -> None:

@@ -24,8 +24,8 @@ def test_salting_hot_keys_changes_nothing(spark, data_dir):
 
 def test_audit_same_with_and_without_broadcast(spark, data_dir):
     rec = Reconciliation(read_inputs(spark, str(data_dir / "sf0.001")), Settings(hot_key_rows=20))
-    a = rp.ledger_audit(rec.prepared, rec.lines, rec.settings, lines_fit_sheet=True)
-    b = rp.ledger_audit(rec.prepared, rec.lines, rec.settings, lines_fit_sheet=False)
+    a = rp.ledger_audit(rec.inputs.ledger, rec.lines, rec.settings, lines_fit_sheet=True)
+    b = rp.ledger_audit(rec.inputs.ledger, rec.lines, rec.settings, lines_fit_sheet=False)
     assert same(a, b)
 
 
@@ -89,5 +89,5 @@ def test_outputs_replace_and_count_back(spark, data_dir, tmp_path):
     tables = outputs.output_tables(rec)
     assert set(first) == set(outputs.OUTPUT_NAMES)
     assert all(first[name] == df.count() for name, df in tables.items())
-    report = outputs.read_output(spark, folder, "report", rec.report)
+    report = outputs.read_output(spark, outputs.current_run(spark, folder), "report", rec.report)
     assert dict(report.dtypes)["cost_center"] == "string"

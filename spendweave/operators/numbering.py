@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 from spendweave.plans.storage import materialize
 
 
-def dense_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
-                 partitions: int | None = None) -> DataFrame:
+def dense_number(df: DataFrame, order_cols: Sequence[str], out_col: str) -> DataFrame:
     """Add out_col = position of each row in order_cols order, from 0, no gaps.
 
     order_cols must identify rows uniquely. Rows are range-partitioned on the
-    order (balanced by sampling) and sorted inside each partition; a row's
+    order (balanced by sampling, into as many partitions as their measured size
+    asks for) and sorted inside each partition; a row's
     number is its index in its partition plus the row count of all earlier
     partitions. Only the per-partition counts, one row per partition, are
     combined in order, so no task ever holds more than one range.
     The tagged rows are written once to the shared folder (see below).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order_cols)
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a number of its own, Spark joins small partitions to ones of advisory size.
+    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_part").cast("bigint"), 33))

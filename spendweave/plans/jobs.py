@@ -38,6 +38,11 @@ def run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Re
     return Reconciliation(read_inputs(spark, folder), settings)
 
 
+def branch(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Reconciliation:
+    """The same for jobs that need either the monthly totals or the hierarchy, but not both."""
+    return Reconciliation(read_inputs(spark, folder), settings, reads_once=True)
+
+
 # ---- ledger rows ----------------------------------------------------------
 
 def map_ledger_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,32 +115,32 @@ def stage_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts summed by raw PO, period, type, cost center and WBS."""
-    return run(spark, folder).ledger_groups
+    return branch(spark, folder).ledger_groups
 
 
 def ledger_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Measures per raw PO and reporting month; colliding groups: the last wins."""
-    return run(spark, folder).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
+    return branch(spark, folder).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
 
 
 def ledger_monthly_summed(spark: SparkSession, folder: str) -> DataFrame:
     """Measures per raw PO and reporting month with colliding groups added."""
-    return run(spark, folder, Settings(collision="sum")).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
+    return branch(spark, folder, Settings(collision="sum")).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
 
 
 def ledger_monthly_er_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Measures per PO and month with re-keyed expense rows under their ER number."""
-    return run(spark, folder, Settings(er_amounts=True)).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
+    return branch(spark, folder, Settings(er_amounts=True)).ledger_monthly.select(*LEDGER_MONTHLY_COLUMNS)
 
 
 def resolve_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per PO, month and type: groups that collided, the kept and the summed amount."""
-    return run(spark, folder).resolve_collisions
+    return branch(spark, folder).resolve_collisions
 
 
 def po_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Cost center and WBS of each PO's first usable ledger group."""
-    return run(spark, folder).po_attributes
+    return branch(spark, folder).po_attributes
 
 
 # ---- template -------------------------------------------------------------
@@ -175,18 +180,18 @@ def template_total_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def scope_to_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows on the roster with their roster position."""
-    return run(spark, folder).scoped.select("row_id", F.col("cost_center_clean").alias("cost_center"),
+    return branch(spark, folder).scoped.select("row_id", F.col("cost_center_clean").alias("cost_center"),
                                             "cc_ord")
 
 
 def shared_wbs(spark: SparkSession, folder: str) -> DataFrame:
     """WBS codes used under two or more in-scope cost centers."""
-    return run(spark, folder).shared_wbs
+    return branch(spark, folder).shared_wbs
 
 
 def flag_reclass(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope Reclass rows, each a Reclass exception."""
-    return (run(spark, folder).triaged.where(F.col("finding") == "Reclass")
+    return (branch(spark, folder).triaged.where(F.col("finding") == "Reclass")
             .select("row_id", "cost_center", "cc_ord", F.col("po_clean").alias("po"),
                     F.col("wbs_clean").alias("wbs"), F.col("month_text").alias("month"),
                     F.col("amount_text").alias("amount")))
@@ -194,36 +199,36 @@ def flag_reclass(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope non-reclass rows missing a WBS, a PO or both after re-keying."""
-    return (run(spark, folder).triaged.where(F.col("finding").startswith("MISSING_"))
+    return (branch(spark, folder).triaged.where(F.col("finding").startswith("MISSING_"))
             .select("row_id", F.col("finding").alias("exception_type"), "cost_center",
                     F.col("po_key").alias("po"), F.col("wbs_key").alias("wbs")))
 
 
 def wbs_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible rows of shared WBS codes with their owner and whether they are kept."""
-    return run(spark, folder).wbs_ownership.select("row_id", "wbs", "cost_center", "owner_cost_center",
+    return branch(spark, folder).wbs_ownership.select("row_id", "wbs", "cost_center", "owner_cost_center",
                                                    "kept")
 
 
 def po_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Each PO's placement under one cost center and WBS."""
-    return run(spark, folder).placement.drop("n_rows")
+    return branch(spark, folder).placement.drop("n_rows")
 
 
 def po_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Survivor rows whose cost center and WBS differ from their PO's placement."""
-    return run(spark, folder).po_ownership.select("row_id", "po", "cost_center", "wbs",
+    return branch(spark, folder).po_ownership.select("row_id", "po", "cost_center", "wbs",
                                                   "placed_cost_center", "placed_wbs")
 
 
 def exception_log(spark: SparkSession, folder: str) -> DataFrame:
     """All findings of the hierarchy build, numbered in roster and row order."""
-    return run(spark, folder).exception_log.drop("cc_ord")
+    return branch(spark, folder).exception_log.drop("cc_ord")
 
 
 def ledger_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and missing-key counts of the ledger, plus in-scope rows re-keyed to an ER."""
-    return run(spark, folder).ledger_profile
+    return branch(spark, folder).ledger_profile
 
 
 # ---- forecasts ------------------------------------------------------------
@@ -304,7 +309,7 @@ def reporting_scope_run(spark: SparkSession, folder: str) -> DataFrame:
 def dense_po_months(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger or forecast PO x 12 months, zero-filled."""
     from spendweave.operators.facts import dense_po_months as dense
-    rec = run(spark, folder)
+    rec = branch(spark, folder)
     return dense(rec.ledger_monthly, rec.forecast_monthly)
 
 
@@ -395,52 +400,52 @@ def audit_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_po(spark: SparkSession, folder: str) -> DataFrame:
     """Exception POs as displayed, ER prefixes cut out."""
-    return quality.display_pos(run(spark, folder).exception_log)
+    return quality.display_pos(branch(spark, folder).exception_log)
 
 
 def exception_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Compact exception table."""
-    return run(spark, folder).exception_rows
+    return branch(spark, folder).exception_rows
 
 
 def exception_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Each exception with its full source ledger row."""
-    return run(spark, folder).exception_detail
+    return branch(spark, folder).exception_detail
 
 
 def exceptions_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Exception counts and percentages per type, with the total."""
-    return run(spark, folder).exceptions_by_type
+    return branch(spark, folder).exceptions_by_type
 
 
 def exceptions_by_cost_center(spark: SparkSession, folder: str) -> DataFrame:
     """Exception counts per cost center, overall and per type."""
-    return run(spark, folder).exceptions_by_cost_center
+    return branch(spark, folder).exceptions_by_cost_center
 
 
 def exceptions_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Exception counts per raw month, overall, by type and by cost center."""
-    return run(spark, folder).exceptions_by_month
+    return branch(spark, folder).exceptions_by_month
 
 
 def exception_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Cost center x exception type matrix over all months."""
-    return run(spark, folder).exception_dashboard(None)
+    return branch(spark, folder).exception_dashboard(None)
 
 
 def exception_dashboard_month(spark: SparkSession, folder: str, month: str = "202603") -> DataFrame:
     """Cost center x exception type matrix for one raw month, axes from the whole log."""
-    return run(spark, folder).exception_dashboard(month)
+    return branch(spark, folder).exception_dashboard(month)
 
 
 def order_months(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar order and labels of the months in the exception log."""
-    return run(spark, folder).order_months
+    return branch(spark, folder).order_months
 
 
 def exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the detail rows and the summaries; return the compact exception rows."""
-    rec = run(spark, folder)
+    rec = branch(spark, folder)
     out = run_folder(spark, "exceptions")
     outputs.write_table(rec.exception_detail, f"{out}/exception_detail")
     outputs.write_table(rec.exceptions_by_type, f"{out}/exceptions_by_type")
@@ -498,7 +503,7 @@ def custom_rules(spark: SparkSession, folder: str) -> DataFrame:
     rules = Settings(
         classification_rules=((F.lower(F.col("doc_text")).contains("prepaid"), "Prepaid"),),
         exception_rules=((F.col("amount_value").isNull(), "UNPARSEABLE_AMOUNT"),))
-    return run(spark, folder, rules).exception_log.drop("cc_ord")
+    return branch(spark, folder, rules).exception_log.drop("cc_ord")
 
 
 def budget_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,7 +520,7 @@ def user_rule_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     actual = F.col("type") == "Actual"
     rules = Settings(exception_rules=((actual & (F.col("amount_value") < 0), "INVALID_AMOUNT"),
                                       (actual & F.col("invoice_date").isNull(), "MISSING_INVOICE_DATE")))
-    rec = run(spark, folder, rules)
+    rec = branch(spark, folder, rules)
     out = run_folder(spark, "user-rules")
     outputs.write_table(rec.exception_detail, f"{out}/exception_detail", split=True)
     outputs.write_table(rec.exceptions_by_type, f"{out}/exceptions_by_type")

@@ -38,9 +38,11 @@ class Reconciliation:
     Some results write shared intermediate tables when they are first read.
     """
 
-    def __init__(self, inputs: Inputs, settings: Settings = Settings()):
+    def __init__(self, inputs: Inputs, settings: Settings = Settings(), reads_once: bool = False):
+        """reads_once: only one branch of the ledger is wanted, so no copy is written for others to read."""
         self.inputs = inputs
         self.settings = settings
+        self.reads_once = reads_once
 
     # ---- ledger ---------------------------------------------------------
     @cached_property
@@ -54,7 +56,8 @@ class Reconciliation:
         The totals branch and the hierarchy build both read it, so the wide
         ledger is scanned and classified once rather than once per branch.
         """
-        return materialize(lg.narrow(self.prepared), "narrow_ledger")
+        rows = lg.narrow(self.prepared)
+        return rows if self.reads_once else materialize(rows, "narrow_ledger")
 
     @cached_property
     def staged_ledger(self) -> DataFrame:
@@ -128,7 +131,7 @@ class Reconciliation:
 
     @cached_property
     def wbs_owners(self) -> DataFrame:
-        return hi.wbs_owners(self.eligible, self.shared_wbs)
+        return materialize(hi.wbs_owners(self.eligible, self.shared_wbs), "wbs_owners")
 
     @cached_property
     def wbs_ownership(self) -> DataFrame:

@@ -10,7 +10,7 @@ lives in the checkpoint folder; late rows are accepted without a time limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +57,7 @@ def start_ingest(stream: DataFrame, staged_path: str, quarantine_path: str, chec
     return writer.start()
 
 
-def read_staged(spark, staged_path: str) -> DataFrame:
+def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     """The staged table: every committed batch, each row once."""
     return spark.read.parquet(staged_path).drop("batch")
 
@@ -71,23 +71,36 @@ def _batch_groups(prepared: DataFrame, settings: Settings) -> DataFrame:
             .agg(F.sum("amount_value").alias("amount")))
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on (po, month), where a NULL po matches a NULL po."""
-    r, k = rows.alias("r"), keys.alias("k")
-    cond = F.col("r.po").eqNullSafe(F.col("k.po")) & (F.col("r.month") == F.col("k.month"))
-    return r.join(k, cond, how).select("r.*")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("po"), F.lit(buckets)).cast("int")
+
+
+def _versions(spark: SparkSession, out: str, batch_id: int | None = None) -> dict[int, int]:
+    """For each bucket the batch that wrote it last, as of a batch or of the newest finished one."""
+    at = spark.read.schema("bucket int, written bigint, v bigint").parquet(f"{out}/versions")
+    if batch_id is None:
+        batch_id = at.agg(F.max("v")).first()[0]
+    return {r.bucket: r.written for r in at.where(F.col("v") == batch_id).collect()}
+
+
+def _read_buckets(spark: SparkSession, folder: str, versions: dict[int, int]) -> DataFrame:
+    """The named buckets of a table, each as the given batch wrote it."""
+    pairs = [f"{v}/{b}" for b, v in versions.items()]
+    rows = spark.read.option("basePath", folder).parquet(*[f"{folder}/v={v}" for v in sorted(set(versions.values()))])
+    return rows.where(F.concat_ws("/", F.col("v"), F.col("bucket")).isin(pairs)).drop("v", "bucket")
 
 
 def start_monthly(stream: DataFrame, out: str, checkpoint: str, settings: Settings = Settings(),
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Keep ledger_monthly current: each batch upserts the (po, month) rows it changes.
-
-    Per batch: the batch's partial group sums are added to the group table of
-    the previous batch (groups/v=<id>); the months of the touched groups are
-    recomputed from the whole group table with the batch rules (so the
-    collision rule sees every group, whenever it arrived); and the result table
-    (result/v=<id>) is the previous one with those (po, month) rows replaced.
-    Group and result tables are aggregates, far smaller than the ledger.
+                  available_now: bool = True, processing_time: str | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep ledger_monthly current: each batch reads and writes only the buckets of POs that it touches.
+
+    A PO's groups and months lie in one of `buckets` buckets. A batch adds its
+    partial group sums to those of its buckets (groups/v=<batch>), computes their
+    months anew by the batch rules, so the collision rule sees every group whenever it
+    arrived (result/v=<batch>), and last names the batch that wrote each bucket
+    (versions/v=<batch>, a single file of one row a bucket). Readers follow that list, so they
+    see whole batches only, and a batch that is run again starts from the same state.
+    Buckets that a later batch replaced stay until the store's own rules expire them.
     """
     if settings.er_amounts:
         raise ValueError("the monthly stream keys rows by their raw PO; er_amounts is not supported")
@@ -95,23 +108,21 @@ def start_monthly(stream: DataFrame, out: str, checkpoint: str, settings: Settin
     prepared = lg.prepare(stream, settings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        part = _batch_groups(batch, settings)
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{out}/groups/v={batch_id - 1}")
-            part = part.unionByName(prev)
-        groups = (part.groupBy(*GROUP_KEYS)
-                  .agg(F.sum("amount").alias("amount")))
-        groups.write.mode("overwrite").parquet(f"{out}/groups/v={batch_id}")
-        groups = spark.read.parquet(f"{out}/groups/v={batch_id}")
-        touched = (lg.group_months(_batch_groups(batch, settings).withColumn("amount", F.lit(0)))
-                   .select("po", F.col("reporting_month").alias("month")).distinct())
-        summed = groups.select(*GROUP_KEYS, F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount"))
-        fresh = _matching(lg.monthly_from_groups(summed, settings), touched, "left_semi")
-        result = fresh
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{out}/result/v={batch_id - 1}")
-            result = _matching(prev, touched, "left_anti").unionByName(fresh)
-        result.write.mode("overwrite").parquet(f"{out}/result/v={batch_id}")
+        new = _batch_groups(batch, settings).persist()
+        versions = _versions(spark, out, batch_id - 1) if batch_id else {}
+        touched = [r.bucket for r in new.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+        known = {b: versions[b] for b in touched if b in versions}
+        groups = new.unionByName(_read_buckets(spark, f"{out}/groups", known)) if known else new
+        groups = groups.groupBy(*GROUP_KEYS).agg(F.sum("amount").alias("amount"))
+        _write_buckets(groups, f"{out}/groups/v={batch_id}", buckets)
+        new.unpersist()
+        versions |= dict.fromkeys(touched, batch_id)
+        if touched:
+            summed = _read_buckets(spark, f"{out}/groups", {b: batch_id for b in touched}).select(
+                *GROUP_KEYS, F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount"))
+            _write_buckets(lg.monthly_from_groups(summed, settings), f"{out}/result/v={batch_id}", buckets)
+        (spark.createDataFrame(list(versions.items()), "bucket int, written bigint").coalesce(1)
+         .write.mode("overwrite").parquet(f"{out}/versions/v={batch_id}"))
 
     writer = prepared.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
@@ -119,8 +130,11 @@ def start_monthly(stream: DataFrame, out: str, checkpoint: str, settings: Settin
     return writer.start()
 
 
-def read_monthly(spark, out: str) -> DataFrame:
-    """The current monthly table: the newest committed version."""
-    versions = spark.read.parquet(f"{out}/result")
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")
+def _write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+    (rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def read_monthly(spark: SparkSession, out: str) -> DataFrame:
+    """The monthly table as of the newest finished batch."""
+    return _read_buckets(spark, f"{out}/result", _versions(spark, out))

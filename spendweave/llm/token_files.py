@@ -30,11 +30,12 @@ LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """The distinct ids by falling frequency, control bytes, and the coded ranks."""
-    distinct, codes, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(order), np.uint32)
-    rank_of[order] = np.arange(len(order))
-    ranks = rank_of[codes]
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts).astype(ids.dtype)
+    order = np.argsort(-counts[distinct], kind="stable")
+    rank_of = np.zeros(len(counts), np.uint32)
+    rank_of[distinct[order]] = np.arange(len(order))
+    ranks = rank_of[ids]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     padded[:len(ids)] = extra

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendweave.llm.samples import labelled_texts
 from spendweave.llm.textblocks import run_hashes, split_words, text_blocks, text_bytes
 from spendweave.plans.storage import materialize
 
@@ -43,13 +44,13 @@ def features(texts: pa.Array) -> np.ndarray:
                             size / np.maximum(count, 1) / 10, np.log1p(count) / 5])
 
 
-def train(examples: DataFrame, most: int = 20_000) -> np.ndarray:
-    """Weights fitted on rows (doc_id, text, quality), of which at most `most` are read.
+def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> np.ndarray:
+    """Weights fitted on the documents that `labels` (doc_id, quality) names, of which at most `most` are read.
 
     The sample follows a hash of doc_id; rows without a label are ignored.
     Without examples all weights are 0 and every text is as good as not.
     """
-    rows = (examples.where("quality IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = (labelled_texts(docs, labels.where("quality IN (0, 1)"), "quality", most)
             .select("text", F.col("quality").cast("double")).mapInArrow(_measured, "x array<double>, y double")
             .toArrow())
     y = rows.column("y").to_numpy()

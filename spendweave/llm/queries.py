@@ -39,8 +39,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every text, judged with its source (as host) and language section (as path)."""
     docs = read_table(spark, sf_dir, "documents")
-    examples = docs.join(read_table(spark, sf_dir, "labels"), "doc_id")
-    return quality.score_quality(docs, quality.train(examples), F.col("source"), F.col("lang"))
+    return quality.score_quality(docs, quality.train(docs, read_table(spark, sf_dir, "labels")), F.col("source"), F.col("lang"))
 
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,8 +60,7 @@ def _bucket(column: str, buckets: int) -> Column:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every text; a quarter of the labels is held out from learning."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _bucket("doc_id", 4) == 2
-    examples = docs.where(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id")
-    scored = toxicity.score(docs, toxicity.train(examples))
+    scored = toxicity.score(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

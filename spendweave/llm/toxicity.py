@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendweave.llm.samples import labelled_texts
 from spendweave.llm.textblocks import hash_spans, split_words, text_blocks, text_bytes
 
 WINDOW_WORDS, LETTERS = 8, 4
@@ -78,16 +79,15 @@ def saved_bytes(texts: pa.Array, toxic: zstandard.ZstdCompressor,
     return np.round(total / np.sqrt(longer)).astype(np.int64)
 
 
-def train(examples: DataFrame, per_class: int = 4000) -> ToxicityModel:
-    """Fit on rows (doc_id, text, toxic), of which at most `per_class` of each class are read.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+    """Fit on the documents that `labels` (doc_id, toxic) names, at most `per_class` of each class.
 
     Rows without a label are ignored. The sample follows a hash of doc_id. One
     half of it fills the dictionaries, the other sets the scores. Without
     examples of both classes every text scores the share of toxic examples.
     """
     def sample(label: int) -> list[pa.Array]:
-        rows = (examples.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-                .limit(per_class).select("text").toArrow())
+        rows = labelled_texts(docs, labels.where(F.col("toxic") == label), "toxic", per_class).select("text").toArrow()
         texts = rows.column("text").combine_chunks().cast(pa.large_string()).fill_null("")
         return [texts.take(pa.array(np.arange(half, len(texts), 2))) for half in (0, 1)]
 

@@ -17,7 +17,7 @@ from spendweave.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    weights = quality.train(docs.join(read_table(spark, sf_dir, "labels"), "doc_id"))
+    weights = quality.train(docs, read_table(spark, sf_dir, "labels"))
     scored = quality.score_quality(docs, weights, F.col("source"), F.col("lang"))
     return _without(docs, scored.where("NOT kept"))
 

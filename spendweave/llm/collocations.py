@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendweave.llm.bits import bit_table, held_by
 from spendweave.llm.textblocks import IS_SPACE, LOWER, mix, signed, split_words, text_blocks, text_bytes
 from spendweave.plans.storage import materialize
 
@@ -31,8 +32,6 @@ from spendweave.plans.storage import materialize
 IS_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 # Words or runs of words that a task holds before it counts them.
 HELD = 3_000_000
-# A bit table has 2^BITS bits, in words of 64.
-BITS = 24
 SCALE = 1_000_000
 
 
@@ -115,21 +114,6 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first ^ (second << np.uint64(13))
 
 
-def bit_table(keys: DataFrame) -> np.ndarray:
-    """A bit table that holds all values of the column `key`, and by chance some others."""
-    rows = (keys.groupBy(F.shiftrightunsigned("key", 70 - BITS).alias("slot"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITS}) & 63 AS int))")).alias("bits"))
-            .toArrow())
-    table = np.zeros(1 << (BITS - 6), np.int64)
-    table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
-    return table.view(np.uint64)
-
-
-def _held_by(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = (keys >> np.uint64(64 - BITS)) & np.uint64(63)
-    return (table[(keys >> np.uint64(70 - BITS)).astype(np.int64)] >> bit) & np.uint64(1) > 0
-
-
 def score(a: Column, left: Column, right: Column) -> Column:
     """floor(SCALE * a * a / (left * right)), exact also where products pass 64 bits."""
     wide = lambda c: c.cast("decimal(38,0)")
@@ -176,7 +160,7 @@ def collocations(docs: DataFrame, most: int = 2000, least: int = 10, text_column
     words = materialize(_word_counts(docs), "words")
     common = words.where(F.col("f") >= least).select("h", "lang", "f")
     known = docs.sparkSession.sparkContext.broadcast(bit_table(common.select(F.col("h").alias("key"))))
-    in_common = lambda columns: np.logical_and.reduce([_held_by(known.value, c) for c in columns])
+    in_common = lambda columns: np.logical_and.reduce([held_by(known.value, c) for c in columns])
     pairs = count_runs(docs, 2, in_common).where(F.col("a") >= least)
     pairs = (pairs.join(common.select(F.col("h").alias("h1"), "lang", F.col("f").alias("l")), "h1")
              .join(common.select(F.col("h").alias("h2"), F.col("f").alias("r")), "h2"))
@@ -232,7 +216,7 @@ def _grow(docs: DataFrame, pairs: DataFrame, place: int, least: int) -> DataFram
     def promising(columns: list[np.ndarray]) -> np.ndarray:
         begins, ends, best = tables.value
         first, last = _pair_keys(*columns[:2]), _pair_keys(*columns[1:])
-        return _held_by(begins, first) & _held_by(ends, last) | _held_by(best, first) | _held_by(best, last)
+        return held_by(begins, first) & held_by(ends, last) | held_by(best, first) | held_by(best, last)
 
     triples = materialize(count_runs(docs, 3, promising).where(F.col("a") >= least), "triples")
     cut = lambda *names: pairs.select(*[F.col(old).alias(new) for old, new in zip(("h1", "h2", "a", "l", "r", "lang"), names)])
@@ -261,7 +245,7 @@ def _with_text(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
             block = _Block(rows, texts)
-            wanted = np.flatnonzero(_held_by(table.value, block.hashes))
+            wanted = np.flatnonzero(held_by(table.value, block.hashes))
             wanted = wanted[_counted([block.hashes[wanted]])[0]]
             data = block.data.tobytes()
             spans = zip(block.words.start[wanted].tolist(), block.words.end[wanted].tolist())

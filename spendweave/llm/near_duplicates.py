@@ -8,9 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendweave.llm.bits import BITS, bit_table, held_by
 from spendweave.llm.components import connected_components
 from spendweave.llm.textblocks import (LOWER, list_column, mix, run_hashes, signed, split_words,
                                        text_blocks, text_bytes)
@@ -82,9 +84,11 @@ def _class_components(texts: DataFrame, classes: DataFrame, shingle_words: int,
     shared = materialize(crowded.join(heads, ["band", "key"])
                          .select("band", "key", "doc", "n", F.col("head.doc").alias("head"),
                                  F.col("head.n").alias("head_n")), "bucket-heads")
-    sets = materialize(texts.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
-                       .mapInArrow(_set_reader(shingle_words), "doc long, shingles array<long>"),
-                       "shingle-sets")
+    # A bit table picks the texts where they are read; joining them would shuffle them all.
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        bit_table(shared.select(F.shiftleft("doc", 64 - BITS).alias("key")).distinct()))
+    sets = materialize(texts.where("doc_id IS NOT NULL")
+                       .mapInArrow(_set_reader(shingle_words, wanted), "doc long, shingles array<long>"), "shingle-sets")
     alike = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
     links = _confirmed(shared.where("doc <> head").where(alike), sets, percent)
     components = connected_components(links)
@@ -190,9 +194,15 @@ def _profiler(n: int, bands: int) -> Callable[[Iterable[pa.RecordBatch]], Iterat
     return profile
 
 
-def _set_reader(n: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _set_reader(n: int, wanted: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingle sets of the documents whose ids the bit table `wanted` lets through."""
+    def chosen(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(held_by(wanted.value, ids << np.uint64(64 - BITS))))
+
     def read(batches):
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(chosen(batches)):
             sets = list(shingle_sets(texts, n))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), list_column(signed(np.concatenate(sets)), map(len, sets))],

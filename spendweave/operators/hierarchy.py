@@ -52,11 +52,12 @@ def on_roster(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     return ledger.join(broadcast_sheet_table(r), clean_key(F.col("cost_center")) == F.col("on_roster"), "left_semi")
 
 
-def triage(scoped: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def triage(scoped: DataFrame, settings: Settings = Settings(), keep: Sequence[str] = ()) -> DataFrame:
     """Narrow per-row frame of the hierarchy build, with its finding.
 
     finding is 'Reclass', a missing-key type, a user exception type, or NULL for
-    an eligible row. Only these few columns travel through the ownership shuffles.
+    an eligible row. Only these few columns, and those in `keep`, travel through
+    the ownership shuffles.
     """
     po, wbs = F.col("po_key"), F.col("wbs_key")
     finding = (F.when(F.col("type") == "Reclass", F.lit("Reclass"))
@@ -69,7 +70,7 @@ def triage(scoped: DataFrame, settings: Settings = Settings()) -> DataFrame:
         "row_id", "cc_ord", F.col("cost_center_clean").alias("cost_center"),
         "po_key", "wbs_key", "po_clean", "wbs_clean", "type",
         F.col("period").alias("month_text"), F.col("amount").alias("amount_text"),
-        finding.alias("finding"))
+        finding.alias("finding"), *keep)
 
 
 def eligible(triaged: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendweave.functions.parse import to_decimal
-from spendweave.operators import forecast
+from spendweave.operators import followup, forecast, history
 from spendweave.operators import ledger as lg
 from spendweave.operators import quality
 from spendweave.plans import outputs
-from spendweave.plans.reconcile import Reconciliation, Rerun
+from spendweave.plans.reconcile import Reconciliation, Rerun, WithoutRepeats
 from spendweave.plans.storage import intermediates, run_folder, shared_folder
 from spendweave.settings import Settings
 from spendweave.sources import sheets
@@ -553,6 +553,51 @@ def report_restatement(spark: SparkSession, folder: str, since: str = "2026-07-0
     return again.restated
 
 
+def exception_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each finding appeared and was resolved, over all ledger loads.
+
+    The history of the earlier loads is stored first and then extended by the
+    last one; the findings open after each load are written beside it.
+    """
+    inputs = read_inputs(spark, folder)
+    loads, out = history.load_months(inputs.ledger), run_folder(spark, "exception-history")
+    earlier = Reconciliation(_before(inputs, f"{loads[-1]} 00:00:00") if loads else inputs)
+    stored = history.exception_history(earlier.triaged_with("loaded_at"), loads[:-1], earlier.settings)
+    outputs.write_table(stored, f"{out}/stored")
+    if not loads:
+        return stored
+    extended = history.extend_history(outputs.read_output(spark, out, "stored", stored),
+                                      Reconciliation(inputs, reads_once=True).exception_log, loads[-1])
+    outputs.write_table(extended, f"{out}/history")
+    written = outputs.read_output(spark, out, "history", extended)
+    outputs.write_table(history.open_findings(written, loads), f"{out}/open_findings")
+    return written
+
+
+def open_accruals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accruals that the next month's reversals don't undo exactly, with who must follow them up."""
+    rec = run(spark, folder, Settings(collision="sum"))
+    return followup.open_accruals(rec.ledger_monthly, rec.placement)
+
+
+def suggest_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """A PO and WBS for each posting that lacks them, from complete postings of its vendor and cost center."""
+    rec = run(spark, folder)
+    return followup.suggest_missing_keys(rec.triaged_with("vendor_name", "rekeyed"), rec.settings)
+
+
+def double_counted_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported amounts that count a re-exported posting more than once.
+
+    The repeats, and the report without them, are written.
+    """
+    reported = run(spark, folder)
+    corrected, out = WithoutRepeats(reported), run_folder(spark, "double-counted")
+    outputs.write_table(corrected.repeats, f"{out}/repeats")
+    outputs.write_table(corrected.report, f"{out}/report")
+    return followup.changed_facts(reported.facts, corrected.facts)
+
+
 # ---- cell tables ----------------------------------------------------------
 
 def sheet_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendweave.operators import facts as facts_ops
+from spendweave.operators import followup as fu
 from spendweave.operators import forecast as fc
 from spendweave.operators import hierarchy as hi
 from spendweave.operators import ledger as lg
@@ -121,6 +122,11 @@ class Reconciliation:
     def triaged(self) -> DataFrame:
         return materialize(hi.triage(self.scoped, self.settings), "triaged")
 
+    def triaged_with(self, *columns: str) -> DataFrame:
+        """The triaged rows with further columns of the prepared ledger."""
+        scoped = hi.scope_to_roster(self.prepared, self.roster)
+        return materialize(hi.triage(scoped, self.settings, columns), "triaged")
+
     @cached_property
     def eligible(self) -> DataFrame:
         return hi.eligible(self.triaged)
@@ -341,3 +347,36 @@ class Rerun(Reconciliation):
     def restated(self) -> DataFrame:
         """Filled cells that differ from this run's figures."""
         return rp.restated_cells(self.filled, rp.computed_cells(self.facts, self.matched))
+
+
+class WithoutRepeats(Reconciliation):
+    """A run that counts each posting of another run once, however often it was exported.
+
+    Copies agree in cost center, WBS and PO and the first one is kept, so
+    placements and report lines are those of the other run.
+    """
+
+    def __init__(self, run: Reconciliation):
+        super().__init__(run.inputs, run.settings)
+        self.run = run
+
+    @cached_property
+    def repeats(self) -> DataFrame:
+        """Rows left out, each with the row that is kept."""
+        return materialize(fu.repeated_postings(self.inputs.ledger, self.settings), "repeats")
+
+    @cached_property
+    def narrow(self) -> DataFrame:
+        return self.run.narrow.join(self.repeats, "row_id", "left_anti")
+
+    @cached_property
+    def placement(self) -> DataFrame:
+        return self.run.placement
+
+    @cached_property
+    def forecast_monthly(self) -> DataFrame:
+        return self.run.forecast_monthly
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.run.lines

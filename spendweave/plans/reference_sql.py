@@ -458,6 +458,39 @@ LEDGER_MONTHLY_ER_KEYS_SQL = "WITH " + (
     + GROUPS_AND_MONTHS.replace("  FROM ledger\n", "  FROM rekeyed_ledger\n", 1)
     + "\nSELECT * FROM ledger_monthly")
 
+# Accruals that the next month's reversals don't undo, by joining the two months of each PO.
+OPEN_ACCRUALS_SQL = f"""WITH {HIERARCHY.strip()}, {GROUPS_AND_MONTHS.strip()},
+summed AS (
+  SELECT po, rm, coalesce(sum(amount) FILTER (WHERE type = 'Accrual'), 0) AS accrual,
+         coalesce(sum(amount) FILTER (WHERE type = 'Reversal'), 0) AS reversal,
+         coalesce(sum(amount) FILTER (WHERE type = 'Actual'), 0) AS actual
+  FROM group_rm WHERE rm BETWEEN 1 AND 12 GROUP BY po, rm),
+pairs AS (
+  SELECT p.po, m.month, coalesce(a.accrual, 0) AS accrual, coalesce(b.reversal, 0) AS reversal,
+         coalesce(a.actual, 0) AS actual
+  FROM (SELECT DISTINCT po FROM summed) p CROSS JOIN (SELECT unnest(range(1, 12)) AS month) m
+  LEFT JOIN summed a ON a.po IS NOT DISTINCT FROM p.po AND a.rm = m.month
+  LEFT JOIN summed b ON b.po IS NOT DISTINCT FROM p.po AND b.rm = m.month + 1)
+SELECT pairs.po, CAST(month AS INTEGER) AS month, cost_center, wbs, CAST(accrual AS DECIMAL(28,6)) AS accrual,
+  CAST(reversal AS DECIMAL(28,6)) AS reversal, CAST(accrual + reversal AS DECIMAL(28,6)) AS open_amount,
+  CAST(actual AS DECIMAL(28,6)) AS actual
+FROM pairs LEFT JOIN placement USING (po) WHERE accrual + reversal <> 0"""
+
+# Each row without a PO or WBS beside every complete posting like it; the commonest pair is suggested.
+SUGGEST_MISSING_KEYS_SQL = f"""WITH {HIERARCHY.strip()},
+candidates AS (
+  SELECT m.row_id, e.po_key AS po, e.wbs_key AS wbs, count(*) AS n
+  FROM triaged m JOIN triaged e ON e.finding IS NULL AND NOT e.rekeyed AND e.cc_c = m.cc_c
+    AND e.vendor_name IS NOT DISTINCT FROM m.vendor_name
+    AND (m.po_key IS NULL OR m.po_key = e.po_key) AND (m.wbs_key IS NULL OR m.wbs_key = e.wbs_key)
+  WHERE m.finding LIKE 'MISSING%' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY n DESC, po, wbs) AS rn,
+         sum(n) OVER (PARTITION BY row_id) AS total FROM candidates)
+SELECT m.row_id, m.finding AS exception_type, r.po AS suggested_po, r.wbs AS suggested_wbs,
+  CAST(coalesce(r.n, 0) AS BIGINT) AS support, CAST(r.n AS DOUBLE) / CAST(r.total AS DOUBLE) AS share
+FROM triaged m LEFT JOIN ranked r ON r.row_id = m.row_id AND r.rn = 1 WHERE m.finding LIKE 'MISSING%'"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "classify_postings": CLASSIFY_POSTINGS_SQL,
@@ -499,4 +532,6 @@ BY_QUERY = {
     "exception_dashboard": EXCEPTION_DASHBOARD_SQL,
     "ledger_monthly_summed": LEDGER_MONTHLY_SUMMED_SQL,
     "ledger_monthly_er_keys": LEDGER_MONTHLY_ER_KEYS_SQL,
+    "open_accruals": OPEN_ACCRUALS_SQL,
+    "suggest_missing_keys": SUGGEST_MISSING_KEYS_SQL,
 }

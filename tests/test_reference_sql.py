@@ -12,7 +12,8 @@ TABLES = ("ledger_postings", "forecast_cells", "template_cells", "po_watchlist")
 
 # Jobs checked on the table folder with nulls, repeated rows and repeated keys.
 ODD_CHECKED = ("classify_postings", "clean_ledger_keys", "ledger_monthly", "exception_log",
-               "po_placement", "forecast_monthly", "first_file_wins", "monthly_facts")
+               "po_placement", "forecast_monthly", "first_file_wins", "monthly_facts",
+               "open_accruals", "suggest_missing_keys")
 
 _MICRO = Decimal("0.000001")
 

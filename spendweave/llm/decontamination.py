@@ -18,6 +18,7 @@ from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ PIECE, UNEVEN = 64, 1.5
 # Bytes of benchmark text searched for in one pass over the documents.
 PASS_BYTES = 1 << 20
 _SEEN_BITS = 20
+# Bytes of letters and digits, those of letters beyond ASCII among them.
+_IN_WORD = [bytes([b]).isalnum() or b >= 0x80 for b in range(256)]
 
 
 def find_passages(docs: DataFrame, items: DataFrame, edits: float = 0.2, id_column: str = "doc_id",
@@ -53,8 +56,9 @@ def find_passages(docs: DataFrame, items: DataFrame, edits: float = 0.2, id_colu
     An item counts as held when some stretch of the text is at most `edits` of
     the item's size away in bytes inserted, deleted or replaced; case (A-Z)
     and the kind of white space do not matter. Items shorter than 16 bytes
-    prove nothing and are ignored, as are null items and texts. A large
-    benchmark is searched for in several passes of PASS_BYTES.
+    count only where they stand unedited as whole words. Null and blank items
+    and null texts are ignored. A large benchmark is searched for in several
+    passes of PASS_BYTES.
     """
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -64,7 +68,7 @@ def find_passages(docs: DataFrame, items: DataFrame, edits: float = 0.2, id_colu
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().orderBy("item_id", "text")
         wanted = [(r["item_id"], _plain(np.frombuffer(r["text"].encode(), np.uint8)).tobytes()) for r in part.collect()]
-        rows = texts.mapInArrow(_finder([w for w in wanted if len(w[1]) >= SEARCHES[-1].least], edits),
+        rows = texts.mapInArrow(_finder([w for w in wanted if w[1].strip()], edits),
                                 "doc_id long, item_id long, distance int, item_size int")
         found = rows if found is None else found.union(rows)
     return found
@@ -266,19 +270,45 @@ def _edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
     return bytes(letters)
 
 
+def _short_items(items: list[tuple[int, bytes]]) -> ahocorasick.Automaton:
+    """Finds all short items in one pass over a text, whose bytes are given as characters."""
+    names = defaultdict(list)
+    for name, item in items:
+        names[item.strip().decode("latin-1")].append((name, len(item)))
+    automaton = ahocorasick.Automaton()
+    for item, same in names.items():
+        automaton.add_word(item, (len(item), same))
+    automaton.make_automaton()
+    return automaton
+
+
+def _whole_words(automaton: ahocorasick.Automaton, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, item, size) of the short items that stand in the texts with no letter or digit beside them."""
+    whole = data.tobytes().decode("latin-1")
+    for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        for last, (size, same) in automaton.iter(whole, low, high):
+            begin, end = last + 1 - size, last + 1
+            if (begin == low or not _IN_WORD[data[begin - 1]]) and (end == high or not _IN_WORD[data[end]]):
+                yield from ((text, name, length) for name, length in same)
+
+
 def _finder(items: list[tuple[int, bytes]], edits: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     classes = defaultdict(list)
+    short = [item for item in items if len(item[1]) < SEARCHES[-1].least]
     for item in items:
+        if len(item[1]) < SEARCHES[-1].least:
+            continue
         classes[next(s for s in SEARCHES if len(item[1]) >= s.least)].append(item)
     rounds = {search: repetitions([t for _, t in group], search, edits) for search, group in classes.items()}
 
     def run(batches):
         indexes = [(_Index(texts := [t for _, t in group], search, edits), _Patterns(texts), np.array([i for i, _ in group]), rounds[search])
                    for search, group in classes.items()]
+        words = _short_items(short) if short else None
         for rows, texts in text_blocks(batches):
             data, offsets = text_bytes(texts)
             data = _plain(data)
-            best: dict[tuple[int, int, int], int] = {}
+            best: dict[tuple[int, int, int], int] = dict.fromkeys(_whole_words(words, data, offsets), 0) if short else {}
             for index, patterns, names, times in indexes:
                 slack = (edits * patterns.sizes).astype(np.int64) + 1
                 tried = np.zeros((3, 0), np.int64)

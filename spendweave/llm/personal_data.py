@@ -11,6 +11,7 @@ train a naive Bayes classifier of spans, which decides.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ SECRET_NAMES = ("password", "passwd", "pwd", "pass", "token", "secret", "key", "
 LABELERS = ("form", "name", "mark")
 FEATURES = (*LABELERS, "size", "letters")
 SPAN = "struct<start: int, rank: int, end: int>"
+# Characters of the pieces that masked texts are put together from.
+PIECE = 1024
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -57,16 +60,25 @@ def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     found = _found(docs, id_column, text_column, keep=docs.columns)
     secrets = F.transform(F.filter("secrets", _is_secret(_span_classifier(found))), lambda s: s["span"])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col("row")[text_column]
-    step = lambda done, s: F.when(s["start"] < done["at"], F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts"))).otherwise(F.struct(
-            s["end"].alias("at"),
-            F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                                            F.concat(F.lit("<"), _kind(s), F.lit(">")))).alias("parts")))
-    masked = F.aggregate(F.array_sort(F.concat("base", secrets)), start, step,
-                         lambda done: F.concat(F.array_join(done["parts"], ""),
-                                               F.substring(text, done["at"] + 1, F.length(text))))
+
+    def mask(whole):
+        """What stands between the spans, cut from pieces of the text so that its length doesn't count for each span."""
+        def between(low, high):
+            inside = lambda piece: F.greatest(low - piece * PIECE, F.lit(0))
+            return F.when(high > low, F.array_join(F.transform(
+                F.sequence(F.floor(low / PIECE).cast("int"), F.floor((high - 1) / PIECE).cast("int")),
+                lambda piece: F.substring(F.get(whole["pieces"], piece), inside(piece) + 1, high - piece * PIECE - inside(piece))),
+                "")).otherwise("")
+
+        ends = _running(F.transform(whole["spans"], lambda s: s["end"]), F.greatest)
+        # One entry more than spans: after the last one comes the rest of the text.
+        return F.array_join(F.zip_with(whole["spans"], F.concat(F.array(F.lit(0)), ends), lambda s, at: F.when(
+            s.isNull(), between(at, whole["size"])).when(s["start"] >= at, F.concat(
+                between(at, s["start"]), F.lit("<"), _kind(s), F.lit(">"))).otherwise("")), "")
+
+    masked = _bound(F.struct(F.array_sort(F.concat("base", secrets)).alias("spans"), F.length(text).alias("size"),
+                             F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("pieces")), mask)
     nothing = (F.size("base") + F.size(secrets)) == 0
     return found.select(*(F.when(nothing, text).otherwise(masked).alias(c) if c == text_column
                           else F.col("row")[c].alias(c) for c in docs.columns))
@@ -89,19 +101,31 @@ def _matches(kind: str) -> Column:
     """Matches of a kind's pattern: their text, start, end, and the 24 characters before."""
     hits = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
     gaps = F.split("text", PATTERNS[kind], -1)
-    pieces = F.arrays_zip(hits.alias("hit"), gaps.alias("gap"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<hit: string, start: int, end: int, before: string>>").alias("found"))
+    # The gap after the last match has no match of its own.
+    pieces = F.filter(F.arrays_zip(hits.alias("hit"), gaps.alias("gap")), lambda p: p["hit"].isNotNull())
 
-    def add(done, piece):
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["hit"])
-        return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(
-            piece["hit"].alias("hit"), start.alias("start"), end.alias("end"),
-            F.right(piece["gap"], F.lit(24)).alias("before"))).alias("found"))
+    def place(found):
+        ends = _running(F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda a, b: a + b)
+        return F.zip_with(found, ends, lambda p, end: F.struct(
+            p["hit"].alias("hit"), (end - F.length(p["hit"])).alias("start"), end.alias("end"),
+            F.right(p["gap"], F.lit(24)).alias("before")))
 
-    # The gap after the last match has no match of its own.
-    return F.aggregate(F.filter(pieces, lambda p: p["hit"].isNotNull()), empty, add, lambda done: done["found"])
+    return _bound(pieces, place)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each entry joined with all before it (sums, for instance), in a few passes over the array.
+
+    After the pass with step k every entry covers the 2 * k entries that end with it.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(31)])
+    return F.aggregate(steps, values, lambda done, k: F.when(k < F.size(done), F.transform(
+        done, lambda x, i: F.when(i >= k, join(x, F.get(done, i - k))).otherwise(x))).otherwise(done))
 
 
 def _digits(text: Column) -> Column:

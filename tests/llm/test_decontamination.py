@@ -40,7 +40,7 @@ def test_finds_leaks_only(spark, documents):
             wanted.add((rows[-1][0], i))
         rows.append((len(rows), prose(300)))
     rows += [(len(rows), None), (len(rows) + 1, ""), (len(rows) + 2, "tiny"), (len(rows) + 3, items[0][1])]
-    wanted.add((rows[-1][0], 0))
+    wanted |= {(rows[-1][0], 0), (rows[-2][0], 91)}
     found = find_passages(documents(rows).withColumnRenamed("lang", "item_id"), bench).collect()
     pairs = {(r.doc_id, r.item_id) for r in found}
     exact = {p for p in wanted if p[0] % 4 != 2 or p[0] >= 240}
@@ -62,3 +62,10 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(documents([(1, "a" * 90)]), none).collect() == []
     assert find_passages(documents([]), none).collect() == []
+
+
+def test_short_items_stand_as_whole_words(spark, documents):
+    bench = spark.createDataFrame([(1, "Tea"), (2, "é so"), (3, " "), (4, "tea"), (5, "42")], "item_id long, text string")
+    texts = [(1, "steam, teas"), (2, "(TEA)"), (3, "été so\té\nso"), (4, "a"), (5, "x42 tea."), (6, "4"), (7, "2 42")]
+    found = {(r.doc_id, r.item_id, r.distance) for r in find_passages(documents(texts), bench).collect()}
+    assert found == {(2, 1, 0), (2, 4, 0), (3, 2, 0), (5, 1, 0), (5, 4, 0), (7, 5, 0)}

@@ -65,3 +65,14 @@ def test_odd_tables(documents):
     assert find_personal_data(documents([])).collect() == []
     rows = documents([(None, "a@b.c"), (1, "a@b.c"), (1, "a@b.c")]).withColumnRenamed("lang", "base")
     assert [r.n_email for r in find_personal_data(rows).collect()] == [1, 1, 1]
+
+
+def test_many_spans_in_one_text(documents):
+    """Time must not grow with the square of the matches; overlapping spans are masked once."""
+    text = "é😀 " + "a@b.co 10.0.0.1 x " * 40_000 + "me@10.0.0.7.example +1 275 555 2469 end"
+    docs = documents([(1, text)])
+    found = find_personal_data(docs).first()
+    assert (found.n_email, found.n_ip, found.n_phone) == (40_001, 40_001, 1)
+    assert found.base_sha256 == sha256(",".join(expected(text)).encode()).hexdigest()
+    masked = mask_personal_data(docs).first().text
+    assert masked == "é😀 " + "<email> <ip> x " * 40_000 + "<email> <phone> end"

@@ -28,8 +28,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop documents that hold a benchmark item; shorter ones than 16 bytes, such as a word, are no proof of a leak."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.octet_length("text") >= 16)
+    return _without(docs, decontamination.find_passages(docs, items))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

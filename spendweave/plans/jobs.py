@@ -28,8 +28,6 @@ from spendweave.sources.workbook_inputs import read_workbook_inputs
 
 LEDGER_MONTHLY_COLUMNS = ["po", "month", "actual", "accrual", "reversal", "reclass"]
 FACT_COLUMNS = ["cost_center", "wbs", "po", "month", "reversal", "forecast", "accrual", "actual"]
-REPORT_COLUMNS = ["line_no", "po", "cost_center", "wbs", "month", "reversal", "forecast", "accrual",
-                  "actual", "total"]
 FINDING_COLUMNS = ["row_id", "exception_type", "cost_center", "wbs", "po", "month", "amount", "type"]
 
 
@@ -464,18 +462,10 @@ def _current_outputs(spark: SparkSession, folder: str) -> str:
     return f"{shared_folder(spark)}/outputs-of-{md5(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def _write_report(spark: SparkSession, rec: Reconciliation, out: str) -> DataFrame:
-    """Write all outputs of a run as the current ones of `out`; return the report read back."""
-    outputs.write_outputs(spark, rec, out, further={
-        "exceptions_by_cost_center": rec.exceptions_by_cost_center, "skipped_pos": rec.skipped,
-        "skipped_forecasts": rec.skipped_forecasts})
-    return outputs.read_output(spark, outputs.current_run(spark, out), "report", rec.report, REPORT_COLUMNS)
-
-
 def reconcile_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run: validate, write the outputs, return the report read back."""
     with intermediates(spark):
-        return _write_report(spark, run(spark, folder), run_folder(spark, "reconciliation"))
+        return outputs.write_report(spark, run(spark, folder), run_folder(spark, "reconciliation"))
 
 
 def reconcile_workbooks(spark: SparkSession, ledger: Sequence[str], forecasts: Sequence[str], template: str,
@@ -487,7 +477,7 @@ def reconcile_workbooks(spark: SparkSession, ledger: Sequence[str], forecasts: S
     """
     with intermediates(spark):
         rec = Reconciliation(read_workbook_inputs(spark, ledger, forecasts, template, settings), settings)
-        return _write_report(spark, rec, out or run_folder(spark, "reconciliation"))
+        return outputs.write_report(spark, rec, out or run_folder(spark, "reconciliation"))
 
 
 def write_reconciliation_outputs(spark: SparkSession, folder: str) -> DataFrame:

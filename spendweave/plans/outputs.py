@@ -19,6 +19,9 @@ from spendweave.plans.reconcile import Reconciliation
 OUTPUT_NAMES = ("report", "forecast_audit", "ledger_audit", "exception_rows", "exception_detail",
                 "exception_summary")
 
+REPORT_COLUMNS = ["line_no", "po", "cost_center", "wbs", "month", "reversal", "forecast", "accrual",
+                  "actual", "total"]
+
 # Rows per output file, so one hot partition never becomes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -77,6 +80,14 @@ def write_outputs(spark: SparkSession, rec: Reconciliation, folder: str, fmt: st
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+def write_report(spark: SparkSession, rec: Reconciliation, folder: str) -> DataFrame:
+    """Write all outputs of a run as the current ones of `folder`; return the report read back."""
+    write_outputs(spark, rec, folder, further={
+        "exceptions_by_cost_center": rec.exceptions_by_cost_center, "skipped_pos": rec.skipped,
+        "skipped_forecasts": rec.skipped_forecasts})
+    return read_output(spark, current_run(spark, folder), "report", rec.report, REPORT_COLUMNS)
+
+
 MANIFEST_SCHEMA = "run bigint, path string"
 
 

@@ -118,3 +118,12 @@ def test_second_run_replaces_the_first_and_leaves_no_intermediates(spark, tmp_pa
         materialize(ledger, "half-done")
         1 / 0
     assert folders() == before
+
+
+def test_ledgers_read_by_row_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(package())
+    by_row = workbooks.read_cells(spark, [f"{tmp_path}/a.xlsx"], by_row=True)
+    found = sheets.read_ledger_sheets(by_row, ["PO #"], header_row=1)
+    assert "row_no" not in "".join(line for line in found._jdf.queryExecution().toString().splitlines() if "Exchange hash" in line)
+    cells = workbooks.read_cells(spark, [f"{tmp_path}/a.xlsx"])
+    assert found.collect() == sheets.read_ledger_sheets(cells, ["PO #"], header_row=1).collect() != []

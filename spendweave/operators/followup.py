double_counted_spend: read the wide ledger once

Symptom: double_counted_spend read every ledger row with all its texts three times, and worked out the forecast sheets and months again for each step that used them.
Evidence: Over 1.5 million postings, two passes that digested each posting to find its copies took 89 s of task time, besides a third for the hot keys and one that typed the ledger. The job read 21.1 million rows, shuffled 591 MB and used 2484 CPU seconds per GB of input.
Fix: The digest is written with the narrow ledger, in binary, and copies are found there. The postings that occur again, the forecast sheets, their months and the monthly forecasts are written once and read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3209 -> 2397 s, shuffle 6.07 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.55 GB, longest task 50 -> 60 s, peak JVM execution memory of a task 362 -> 362 MB; at 6 GB of input CPU 19550 -> 11553 s, shuffle 42.03 -> 31.40 GB, spill 0.00 -> 0.11 GB, read 25.37 -> 20.64 GB, longest task 76 -> 80 s, peak JVM execution memory of a task 877 -> 877 MB; with hot keys, at 1 GB of input CPU 3418 -> 2220 s, shuffle 5.89 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.50 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 362 -> 362 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendweave.functions.parse import MONEY
 from spendweave.operators.joins import skew_join
+from spendweave.plans.storage import materialize
 from spendweave.settings import Settings
 
 # Where and when a row was read; copies of one posting differ in these columns only.
@@ -57,20 +58,23 @@ def suggest_missing_keys(triaged: DataFrame, settings: Settings = Settings(), ve
         (-F.col("b.less") / F.col("candidates")).alias("share"))
 
 
-def repeated_postings(ledger: DataFrame, settings: Settings = Settings(),
-                      ignored: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+def posting_digest(ledger: DataFrame, ignored: Sequence[str] = EXPORT_COLUMNS) -> Column:
+    """What only the copies of one posting share: a SHA-256 digest of all columns but `ignored`, NULLs included."""
+    sized = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+             for name in sorted(ledger.columns) if name not in ignored for c in [F.col(f"`{name}`").cast("string")]]
+    return F.unhex(F.sha2(F.concat(*sized), 256))
+
+
+def repeated_postings(postings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """(row_id, kept_row_id) of every row that repeats a posting with a smaller row_id.
 
-    Rows are one posting if all columns but `ignored` are equal, NULLs included.
-    They are compared by a SHA-256 digest, so long texts aren't shuffled.
+    `postings` has each row's digest as `posting`, so long texts aren't shuffled. The
+    postings that occur again are written once, as both the join and its hot keys read them.
     """
-    sized = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-"))
-             for name in sorted(ledger.columns) if name not in ignored for c in [F.col(f"`{name}`").cast("string")]]
-    rows = ledger.select("row_id", F.sha2(F.concat(*sized), 256).alias("posting"))
-    kept = (rows.groupBy("posting").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows"))
-            .where(F.col("n_rows") > 1))
+    kept = materialize(postings.groupBy("posting").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows"))
+                       .where(F.col("n_rows") > 1), "kept_postings")
     hot = kept.where(F.col("n_rows") > settings.hot_key_rows).select("posting", "n_rows")
-    return (skew_join(rows, kept.drop("n_rows"), ["posting"], "inner", hot=hot, hot_rows=settings.hot_key_rows)
+    return (skew_join(postings, kept.drop("n_rows"), ["posting"], "inner", hot=hot, hot_rows=settings.hot_key_rows)
             .where(F.col("row_id") != F.col("kept_row_id")).select("row_id", "kept_row_id"))
 
 

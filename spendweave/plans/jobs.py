@@ -19,7 +19,7 @@ from spendweave.operators import followup, forecast, history
 from spendweave.operators import ledger as lg
 from spendweave.operators import quality
 from spendweave.plans import outputs
-from spendweave.plans.reconcile import Reconciliation, Rerun, WithoutRepeats
+from spendweave.plans.reconcile import ComparedRun, Reconciliation, Rerun, WithoutRepeats
 from spendweave.plans.storage import intermediates, run_folder, shared_folder
 from spendweave.settings import Settings
 from spendweave.sources import sheets
@@ -31,9 +31,10 @@ FACT_COLUMNS = ["cost_center", "wbs", "po", "month", "reversal", "forecast", "ac
 FINDING_COLUMNS = ["row_id", "exception_type", "cost_center", "wbs", "po", "month", "amount", "type"]
 
 
-def run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Reconciliation:
+def run(spark: SparkSession, folder: str, settings: Settings = Settings(),
+        kind: type[Reconciliation] = Reconciliation) -> Reconciliation:
     """The lazy reconciliation over the tables in `folder`."""
-    return Reconciliation(read_inputs(spark, folder), settings)
+    return kind(read_inputs(spark, folder), settings)
 
 
 def branch(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Reconciliation:
@@ -581,7 +582,7 @@ def double_counted_spend(spark: SparkSession, folder: str) -> DataFrame:
 
     The repeats, and the report without them, are written.
     """
-    reported = run(spark, folder)
+    reported = run(spark, folder, kind=ComparedRun)
     corrected, out = WithoutRepeats(reported), run_folder(spark, "double-counted")
     outputs.write_table(corrected.repeats, f"{out}/repeats")
     outputs.write_table(corrected.report, f"{out}/report")

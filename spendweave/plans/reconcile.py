@@ -60,6 +60,11 @@ class Reconciliation:
         rows = lg.narrow(self.prepared)
         return rows if self.reads_once else materialize(rows, "narrow_ledger")
 
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Every ledger row with the digest that only copies of its posting share."""
+        return self.inputs.ledger.select("row_id", fu.posting_digest(self.inputs.ledger).alias("posting"))
+
     @cached_property
     def staged_ledger(self) -> DataFrame:
         return lg.stage(self.prepared)
@@ -349,6 +354,46 @@ class Rerun(Reconciliation):
         return rp.restated_cells(self.filled, rp.computed_cells(self.facts, self.matched))
 
 
+class SharedRun(Reconciliation):
+    """A run that delivers several results: small tables that they have in common are written once.
+
+    Otherwise each step that reads them would work them out from the forecast cells again.
+    """
+
+    @cached_property
+    def forecast_sheets(self) -> DataFrame:
+        return materialize(super().forecast_sheets, "forecast_sheets")
+
+    @cached_property
+    def forecast_months(self) -> DataFrame:
+        return materialize(super().forecast_months, "forecast_months")
+
+
+class ComparedRun(SharedRun):
+    """A run that another one without its repeated postings is compared with.
+
+    Its narrow ledger has the postings' digests too, so the wide ledger is read once for both.
+    """
+
+    @cached_property
+    def prepared(self) -> DataFrame:
+        ledger = self.inputs.ledger
+        return lg.prepare(ledger.withColumn("_posting", fu.posting_digest(ledger)), self.settings)
+
+    @cached_property
+    def narrow(self) -> DataFrame:
+        columns = lg.narrow(self.prepared).columns
+        return materialize(self.prepared.select(*columns, "_posting"), "narrow_ledger")
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self.narrow.select("row_id", F.col("_posting").alias("posting"))
+
+    @cached_property
+    def forecast_monthly(self) -> DataFrame:
+        return materialize(super().forecast_monthly, "forecast_monthly")
+
+
 class WithoutRepeats(Reconciliation):
     """A run that counts each posting of another run once, however often it was exported.
 
@@ -363,7 +408,7 @@ class WithoutRepeats(Reconciliation):
     @cached_property
     def repeats(self) -> DataFrame:
         """Rows left out, each with the row that is kept."""
-        return materialize(fu.repeated_postings(self.inputs.ledger, self.settings), "repeats")
+        return materialize(fu.repeated_postings(self.run.postings, self.settings), "repeats")
 
     @cached_property
     def narrow(self) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendweave.operators import followup, history
-from spendweave.plans.reconcile import Reconciliation, WithoutRepeats
+from spendweave.plans.reconcile import ComparedRun, Reconciliation, WithoutRepeats
 from spendweave.settings import Settings
 from spendweave.sources.tables import Inputs
 from tests.builders import ledger_rows, template_cells
@@ -63,17 +63,36 @@ def test_open_accruals(spark):
         (P1, 3, "1003", "W1", 50, -30, 20, 0), (P1, 4, "1003", "W1", 20, 0, 20, 1), (None, 5, None, None, 0, -5, -5, 0)}
 
 
+@pytest.mark.parametrize("kind", [Reconciliation, ComparedRun])
 @pytest.mark.parametrize("copies", [1, 3])
-def test_repeated_postings_count_once(spark, copies):
+def test_repeated_postings_count_once(spark, copies, kind):
     ledger = small_ledger(spark)
     again = ledger.where("row_id IN (0, 1)").crossJoin(spark.range(1, copies + 1)).withColumns(
         {"row_id": F.col("row_id") + 100 * F.col("id"), "source_file": F.lit("later.xlsx")}).drop("id")
     differs = ledger.where("row_id = 1").withColumns({"row_id": F.lit(99).cast("long"), "po": F.lit(P2 + " ")})
-    run = Reconciliation(Inputs(ledger=ledger.union(again).union(differs), forecast_cells=small_forecasts(spark),
-                                template_cells=small_template(spark)), Settings(hot_key_rows=1))
+    run = kind(Inputs(ledger=ledger.union(again).union(differs), forecast_cells=small_forecasts(spark),
+                      template_cells=small_template(spark)), Settings(hot_key_rows=1))
     corrected = WithoutRepeats(run)
     assert {tuple(r) for r in corrected.repeats.collect()} == {(i + 100 * k, i) for i in (0, 1) for k in range(1, copies + 1)}
     changed = followup.changed_facts(run.facts, corrected.facts).collect()
     assert {(r.po, r.month, r.metric, r.reported, r.corrected, r.difference) for r in changed} == {
         (P1, 2, "actual", 100 * (copies + 1), 100, 100 * copies), (P2, 2, "actual", 50 * (copies + 1), 50, Decimal(50 * copies))}
     assert corrected.report.count() == run.report.count()
+
+
+@pytest.mark.parametrize("hot", [1_000_000, 1])
+def test_compared_runs_find_repeats_in_the_narrow_ledger(spark, hot):
+    texts = [{}, {}, {"description": ""}, {"description": " "}, {"doc_text": "a", "description": "b"},
+             {"doc_text": "ab"}, {"doc_text": "ab"}, {"row_id": 7, "po": "9"}, {"row_id": 7, "po": "9"}, {}]
+    inputs = Inputs(ledger_rows(spark, texts), small_forecasts(spark), small_template(spark))
+    run = ComparedRun(inputs, Settings(hot_key_rows=hot))
+    assert {tuple(r) for r in WithoutRepeats(run).repeats.collect()} == {(1, 0), (9, 0), (6, 5)}
+    read = run.postings._jdf.queryExecution().executedPlan().toString()
+    assert "narrow_ledger" in read and "doc_text" not in read
+    plain = Reconciliation(inputs, Settings(hot_key_rows=hot))
+    for name in ("forecast_sheets", "forecast_months", "forecast_monthly"):
+        shared = getattr(run, name)
+        assert shared.inputFiles()
+        assert sorted(map(tuple, shared.collect()), key=repr) == sorted(map(tuple, getattr(plain, name).collect()), key=repr)
+    empty = ComparedRun(Inputs(inputs.ledger.limit(0), inputs.forecast_cells, inputs.template_cells))
+    assert WithoutRepeats(empty).repeats.count() == 0

@@ -1,6 +1,6 @@
 """Physical plans: no Python after ingest, pushed filters, and no shuffle of the wide ledger for audits."""
 
-from spendweave.plans.reconcile import Reconciliation
+from spendweave.plans.reconcile import OutputRun, Reconciliation
 from spendweave.sources.tables import read_inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -38,3 +38,14 @@ def test_hierarchy_has_no_global_window(spark, data_dir):
     rec = Reconciliation(read_inputs(spark, str(data_dir / "sf0.001")))
     for df in (rec.placement, rec.po_ownership, rec.wbs_ownership, rec.survivors):
         assert "Window" not in plan_text(df)
+
+
+def test_outputs_share_the_roster_and_the_forecast_headers(spark, data_dir):
+    inputs = read_inputs(spark, str(data_dir / "sf0.001"))
+    shared, plain = OutputRun(inputs), Reconciliation(inputs)
+    for name in ("roster", "forecast_sheets", "forecast_months"):
+        table = getattr(shared, name)
+        assert plan_text(table).count("Scan parquet") == 1 and "_cells.parquet" not in plan_text(table)
+        assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, getattr(plain, name).collect()), key=repr)
+    # The details find the roster in the shared table, not in the template again.
+    assert plan_text(shared.exception_detail).count("template_cells.parquet") == 0
